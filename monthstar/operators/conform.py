@@ -3,7 +3,9 @@
 Dates join the calendar (inner: a date outside it drops the row); labels join
 their lookup (left: a label with no member gets key 0 and the row is kept).
 The calendar has one row per day of a fixed range, so broadcasting it has a
-known size; lookups are broadcast only behind a row-count check.
+known size.  Lookups carry no hint: Spark's adaptive execution measures them
+at run time and broadcasts them when under the broadcast threshold, with a
+shuffle join beyond it.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from pyspark.sql import functions as F
 
 from monthstar.functions.dates import (CALENDAR_END, CALENDAR_START, OPEN_END,
                                        date_key, sunday_week)
-from monthstar.operators.joins import broadcast_if_small
 
 # Largest calendar broadcast without question: a century of days.
 _MAX_CALENDAR_DAYS = 36_600
@@ -64,7 +65,7 @@ def attach_lookup_key(df: DataFrame, lookup: DataFrame, label_col: str,
     A label is matched only to members added in or before the row's record
     month, so a bulk derivation gives the key the monthly run would have given.
     """
-    lk = broadcast_if_small(lookup.select(
+    lk = (lookup.select(
         F.col(label_col).alias("_lk_label"), F.col(key_col).alias("_lk_key"),
         F.col("first_month").alias("_lk_month")))
     cond = ((F.col(label_col) == F.col("_lk_label"))

@@ -5,17 +5,18 @@ Labels compare exactly (binary): ``Basic``, ``basic`` and ``Premium `` are
 three members.  New labels of a month get keys in ascending binary order of
 the label, after the largest key so far; keys start at 1 and never change.
 No member has key 0, which conforming uses for "no member".
+
+A lookup holds one row per distinct label ever seen, a table that is already
+reduced by aggregation, so its keys come from one ordered window over it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthstar.operators.keys import sequence_keys
-
 
 def build_lookup(landing: DataFrame, label_col: str, key_name: str) -> DataFrame:
     """The lookup after every month of ``landing`` has been applied in order.
@@ -26,8 +27,9 @@ def build_lookup(landing: DataFrame, label_col: str, key_name: str) -> DataFrame
     firsts = (landing.where(F.col(label_col).isNotNull())
               .groupBy(label_col)
               .agg(F.min(F.trunc("record_date", "month")).alias("first_month")))
-    keyed = sequence_keys(firsts, ["first_month", label_col], key_name)
-    return keyed.select(F.col(key_name).cast("int").alias(key_name), label_col, "first_month")
+    order = Window.orderBy("first_month", label_col)
+    return firsts.select(F.row_number().over(order).cast("int").alias(key_name),
+                         label_col, "first_month")
 
 
 def grow_lookup(lookup: DataFrame, month_rows: DataFrame, label_col: str,
@@ -36,7 +38,7 @@ def grow_lookup(lookup: DataFrame, month_rows: DataFrame, label_col: str,
     labels = month_rows.where(F.col(label_col).isNotNull()).select(label_col).distinct()
     new = labels.join(lookup.select(label_col), label_col, "left_anti")
     top = lookup.agg(F.max(key_name)).first()[0] or 0
-    keyed = sequence_keys(new.withColumn("first_month", F.lit(month)), [label_col],
-                          key_name, offset=int(top))
-    added = keyed.select(F.col(key_name).cast("int").alias(key_name), label_col, "first_month")
+    order = Window.orderBy(label_col)
+    added = new.select((F.lit(int(top)) + F.row_number().over(order)).cast("int").alias(key_name),
+                       label_col, F.lit(month).alias("first_month"))
     return lookup.select(key_name, label_col, "first_month").unionByName(added)

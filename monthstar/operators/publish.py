@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from monthstar.functions.dates import OPEN_END
 
+# Run date standing for rows published before the runs being checked.
+_PUBLISHED = dt.date(1000, 1, 1)
+
 
 def refused_runs(rows: DataFrame, key_cols: list[str], run_col: str = "record_date",
                  published: DataFrame | None = None) -> list[dt.date]:
@@ -35,7 +38,7 @@ def refused_runs(rows: DataFrame, key_cols: list[str], run_col: str = "record_da
     """
     per_run = rows.groupBy(*key_cols, run_col).agg(F.count("*").alias("_n"))
     if published is not None:
-        before = F.lit(dt.date.min)
+        before = F.lit(_PUBLISHED)
         old = published.select(*key_cols).distinct().select(
             *key_cols, before.alias(run_col), F.lit(1).cast("bigint").alias("_n"))
         per_run = per_run.unionByName(old)
@@ -50,7 +53,7 @@ def refused_runs(rows: DataFrame, key_cols: list[str], run_col: str = "record_da
              .select("p.earlier", "p.later").distinct())
     edges = [(r.earlier, r.later) for r in pairs.collect()]
     refused = {b for a, b in edges if a == b}
-    accepted: set = {dt.date.min}
+    accepted: set = {_PUBLISHED}
     for run in sorted({b for _, b in edges}):
         if run in refused:
             continue

@@ -99,12 +99,19 @@ def landing_rows(typed: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 class Ingest:
-    """The landing load of every selected delivery, as lazy DataFrames."""
+    """The landing load of the selected deliveries, as lazy DataFrames.
 
-    def __init__(self, extract: DataFrame, listing: DataFrame):
+    With ``month`` (a first-of-month date) only that month's deliveries are
+    loaded, as the monthly run does; without it, every month at once.
+    """
+
+    def __init__(self, extract: DataFrame, listing: DataFrame, month=None):
         self.extract = extract
         self.listing = listing
-        self.chosen = select_deliveries(listing)
+        chosen = select_deliveries(listing)
+        if month is not None:
+            chosen = chosen.where(F.col("month") == F.lit(month))
+        self.chosen = chosen
         self.lines = with_null_tokens(delivery_lines(extract, self.chosen))
         self.typed = typed_lines(self.lines)
         self.rejected = delivery_defects(self.typed)
