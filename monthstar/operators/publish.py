@@ -54,7 +54,8 @@ def refused_runs(rows: DataFrame, key_cols: list[str], run_col: str = "record_da
     edges = [(r.earlier, r.later) for r in pairs.collect()]
     refused = {b for a, b in edges if a == b}
     accepted: set = {_PUBLISHED}
-    for run in sorted({b for _, b in edges}):
+    involved = ({a for a, _ in edges} | {b for _, b in edges}) - {_PUBLISHED}
+    for run in sorted(involved):
         if run in refused:
             continue
         if any(a in accepted for a, b in edges if b == run and a != b):
