@@ -3,8 +3,8 @@
 A global ``row_number()`` over an unpartitioned window moves every row into
 one task.  Instead rows are range-partitioned and sorted on the order columns,
 each row gets its position inside its partition, the table is written to the
-checkpoint folder (so positions and partition sizes come from one
-materialisation and survive executor loss), and each partition's start is the
+checkpoint folder as Parquet (so positions and partition sizes come from
+one materialisation and survive executor loss), and each partition's start is the
 running total of the sizes of the partitions before it.  The size table has
 one row per partition, so joining it back is a broadcast of a known size.
 """
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthstar.session import write_to_scratch
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
@@ -33,7 +35,7 @@ def sequence_keys(df: DataFrame, order_cols: list[str], key_name: str,
     ranged = (df.repartitionByRange(n, *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_seq_id", F.monotonically_increasing_id()))
-    fixed = ranged.checkpoint(eager=True)
+    fixed = write_to_scratch(ranged, "sequence")
     part = F.shiftright("_seq_id", _POSITION_BITS)
     position = F.col("_seq_id") - F.shiftleft(part, _POSITION_BITS)
     tagged = fixed.withColumn("_seq_part", part).withColumn("_seq_pos", position)

@@ -18,14 +18,15 @@ ever gathered into one task.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthstar.functions.cleaning import (LABEL_WIDTHS, TYPED_COLUMNS,
                                           VALUE_COLUMNS, null_if_token,
-                                          over_width, typed_value, untypable)
+                                          over_width, typed_value)
+from monthstar.session import write_to_scratch
 from monthstar.sources.drop_area import select_deliveries
 
 LANDING_COLUMNS = VALUE_COLUMNS + ("record_date",)
@@ -55,12 +56,18 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     ``bad_value`` and ``over_width``.
     """
     keyed = lines.where(F.col("user_id").isNotNull())
-    bad = _any([untypable(c, F.col(c)) for c in TYPED_COLUMNS])
+    meta = ["source_path", "month", "feed", "run_date"]
+    # Type each cell once; the defect flags then compare typed and raw columns,
+    # so no parsing expression is evaluated twice.
+    typed = keyed.select(*meta, *[typed_value(c, F.col(c)).alias(c) for c in VALUE_COLUMNS],
+                         *[F.col(c).alias(f"_raw_{c}") for c in TYPED_COLUMNS])
+    bad = _any([F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull() for c in TYPED_COLUMNS])
     wide = _any([over_width(c, F.col(c)) for c in LABEL_WIDTHS])
-    return keyed.select(
-        "source_path", "month", "feed", "run_date",
-        *[typed_value(c, F.col(c)).alias(c) for c in VALUE_COLUMNS],
-        bad.alias("bad_value"), wide.alias("over_width"))
+    return typed.select(*meta, *VALUE_COLUMNS, bad.alias("bad_value"), wide.alias("over_width"))
+
+
+DEFECTS_SCHEMA = ("path string, month date, bad_value_rows bigint, over_width_rows bigint, "
+                  "duplicate_user_ids bigint")
 
 
 def delivery_defects(typed: DataFrame) -> DataFrame:
@@ -70,30 +77,37 @@ def delivery_defects(typed: DataFrame) -> DataFrame:
     occur on more than one line among the month's selected deliveries (a
     verbatim repeat counts).  Lines whose user id cannot be typed only count as
     bad values.  Only deliveries with a defect are returned.
+
+    Defect flags aggregate per delivery map-side (a handful of rows leave
+    each task).  Repeats are found by counting lines per (month, user id),
+    again with partial aggregation, so a user id on many lines never gathers
+    its lines in one task; only the repeated ids (normally few) are joined
+    back to name their deliveries, a join Spark broadcasts when they are small.
     """
     flags = (typed.groupBy("source_path", "month")
-             .agg(F.count_if("bad_value").alias("bad_value_rows"),
-                  F.count_if("over_width").alias("over_width_rows")))
-    per_path = (typed.where(F.col("user_id").isNotNull())
-                .groupBy("month", "user_id", "source_path")
-                .agg(F.count("*").alias("n")))
-    month_total = F.sum("n").over(Window.partitionBy("month", "user_id"))
-    dups = (per_path.withColumn("total", month_total).where("total > 1")
+             .agg(F.count_if("bad_value").cast("bigint").alias("bad_value_rows"),
+                  F.count_if("over_width").cast("bigint").alias("over_width_rows")))
+    keyed = typed.where(F.col("user_id").isNotNull()).select("source_path", "month", "user_id")
+    repeated = (keyed.groupBy("month", "user_id").agg(F.count("*").alias("n"))
+                .where("n > 1").select("month", "user_id"))
+    dups = (keyed.join(repeated, ["month", "user_id"], "left_semi")
             .groupBy("source_path", "month")
-            .agg(F.count("*").alias("duplicate_user_ids")))
-    both = flags.join(dups, ["source_path", "month"], "full")
-    out = both.select(
-        F.col("source_path").alias("path"), "month",
-        F.coalesce("bad_value_rows", F.lit(0)).cast("bigint").alias("bad_value_rows"),
-        F.coalesce("over_width_rows", F.lit(0)).cast("bigint").alias("over_width_rows"),
-        F.coalesce("duplicate_user_ids", F.lit(0)).cast("bigint").alias("duplicate_user_ids"))
-    return out.where("bad_value_rows > 0 OR over_width_rows > 0 OR duplicate_user_ids > 0")
-
-
-def landing_rows(typed: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Typed lines of accepted deliveries, stamped with their run date."""
-    refused = rejected.select(F.col("path").alias("source_path"))
-    accepted = typed.join(refused, "source_path", "left_anti")
+            .agg(F.countDistinct("user_id").cast("bigint").alias("duplicate_user_ids")))
+    both = flags.join(dups, ["source_path", "month"], "left")
+    return (both.select(F.col("source_path").alias("path"), "month", "bad_value_rows",
+                        "over_width_rows",
+                        F.coalesce("duplicate_user_ids", F.lit(0)).cast("bigint")
+                        .alias("duplicate_user_ids"))
+            .where("bad_value_rows > 0 OR over_width_rows > 0 OR duplicate_user_ids > 0"))
+
+
+def landing_rows(typed: DataFrame, rejected_paths: list[str]) -> DataFrame:
+    """Typed lines of accepted deliveries, stamped with their run date.
+
+    ``rejected_paths`` is a short list (at most one entry per delivery file),
+    so the filter is a literal set that reaches the scan.
+    """
+    accepted = typed.where(~F.col("source_path").isin(rejected_paths)) if rejected_paths else typed
     return accepted.select(*[F.col(c) for c in VALUE_COLUMNS],
                            F.col("run_date").alias("record_date"))
 
@@ -113,14 +127,41 @@ class Ingest:
             chosen = chosen.where(F.col("month") == F.lit(month))
         self.chosen = chosen
         self.lines = with_null_tokens(delivery_lines(extract, self.chosen))
-        self.typed = typed_lines(self.lines)
-        self.rejected = delivery_defects(self.typed)
-        self.landing = landing_rows(self.typed, self.rejected)
+
+    @cached_property
+    def typed(self) -> DataFrame:
+        """Typed lines with defect flags, written once to the checkpoint folder.
+
+        Typing is the costly part of the load (pattern checks and date parsing
+        on every text cell); writing its result lets the validation pass and
+        the landing rows read typed columns instead of parsing text twice.
+        """
+        return write_to_scratch(typed_lines(self.lines), "typed-lines")
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        """Rejected deliveries with their defect counts, computed once.
+
+        The verdicts are one row per rejected delivery, so they are brought
+        to the driver and reused by landing, quarantine and the summary
+        instead of re-running the validation pass for each.
+        """
+        rows = delivery_defects(self.typed).collect()
+        return self.extract.sparkSession.createDataFrame(rows, DEFECTS_SCHEMA)
+
+    @cached_property
+    def rejected_paths(self) -> list[str]:
+        return [r.path for r in self.rejected.select("path").collect()]
+
+    @cached_property
+    def landing(self) -> DataFrame:
+        return landing_rows(self.typed, self.rejected_paths)
 
     def quarantined_lines(self) -> DataFrame:
         """Raw lines of every rejected delivery, unchanged, with the month folder."""
-        refused = self.rejected.select(F.col("path").alias("source_path"), "month")
-        return self.extract.join(refused, "source_path", "inner").select(
+        refused = F.broadcast(self.rejected.select(F.col("path").alias("source_path"), "month"))
+        lines = self.extract.where(F.col("source_path").isin(self.rejected_paths))
+        return lines.join(refused, "source_path", "inner").select(
             "source_path", "month", *VALUE_COLUMNS)
 
     def delivery_load_summary(self) -> DataFrame:

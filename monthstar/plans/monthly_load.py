@@ -121,8 +121,7 @@ def run_month(spark: SparkSession, store: WarehouseStore, extract: DataFrame,
 
     # ingest ------------------------------------------------------------------
     ing = Ingest(extract, listing, month=month)
-    rejected = ing.rejected.checkpoint(eager=True)
-    refused_paths = [r.path for r in rejected.select("path").collect()]
+    refused_paths = ing.rejected_paths
     if refused_paths:
         raw = ing.extract.where(F.col("source_path").isin(refused_paths))
         (raw.withColumn("delivery", F.regexp_extract("source_path", r"([^/]+)$", 1))

@@ -323,3 +323,20 @@ def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """The run date to restart after a stop or failure, if any."""
     return runs.restart_after_stop(read_load_runs(spark, folder))
 
+
+
+# warehouse declaration -------------------------------------------------------
+
+def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Declare the fifteen tables under a fresh warehouse root, after checking the extract.
+
+    The raw extract in ``folder`` must provide every column landing types;
+    the result lists each declared table with its location and columns.
+    """
+    from monthstar.plans.catalog import check_extract_columns, declare_tables
+    from monthstar.session import new_scratch_folder
+
+    missing = check_extract_columns(read_extract(spark, folder))
+    if missing:
+        raise ValueError(f"extract lacks columns {missing}")
+    return declare_tables(spark, new_scratch_folder(spark, "warehouse"))

@@ -51,14 +51,10 @@ class Warehouse:
     def ingest(self) -> Ingest:
         return Ingest(self.extract, self.listing)
 
-    @cached_property
+    @property
     def landing(self) -> DataFrame:
-        """Typed landing rows, written once to the checkpoint folder.
-
-        Every later layer reads landing, and the refusal checks run actions
-        on derived tables, so the typing and validation pass runs once.
-        """
-        return self.ingest.landing.checkpoint(eager=True)
+        """Typed landing rows (read from the typed lines written by the ingest)."""
+        return self.ingest.landing
 
     @property
     def rejected(self) -> DataFrame:

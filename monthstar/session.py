@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "monthstar",
@@ -26,6 +26,9 @@ def build_session(master: str | None = None, app_name: str = "monthstar",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
+        # Small inputs split by row group so every core types extract lines;
+        # large files split at maxPartitionBytes as usual.
+        "spark.sql.files.openCostInBytes": str(1 << 20),
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -60,3 +63,15 @@ def ensure_session_settings(spark: SparkSession) -> None:
     """Apply the settings the warehouse needs to a session made elsewhere."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+
+def write_to_scratch(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    Cuts lineage like ``checkpoint()`` but computes ``df`` only once (an
+    unpersisted checkpoint runs its input twice), and the written table
+    survives the loss of any executor.
+    """
+    path = new_scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
