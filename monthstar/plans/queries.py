@@ -340,3 +340,58 @@ def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
     if missing:
         raise ValueError(f"extract lacks columns {missing}")
     return declare_tables(spark, new_scratch_folder(spark, "warehouse"))
+
+
+# relational database export and import -------------------------------------
+
+def export_mart_jdbc(spark: SparkSession, folder: str, url: str | None = None,
+                     driver: str | None = None) -> DataFrame:
+    """Bulk-write the published star into a database and count what arrived.
+
+    Without ``url`` an embedded Derby database under the checkpoint root is
+    used, which only this process can open (see ``sources.jdbc``).
+    """
+    from monthstar.session import new_scratch_folder
+    from monthstar.sources import jdbc
+
+    if url is None:
+        url, driver = jdbc.embedded_derby_url(new_scratch_folder(spark, "jdbc"), "mart"), \
+            jdbc.DERBY_DRIVER
+    wh = _wh(spark, folder)
+    tables = {"MART_CUSTOMER": wh.mart_customer, "MART_SUBSCRIPTION": wh.mart_subscription,
+              "MART_USAGE": wh.mart_usage}
+    rows = []
+    for name, df in tables.items():
+        jdbc.write_table(df, url, name, driver=driver)
+        written = df.count()
+        read = jdbc.read_table(spark, url, name, driver).count()
+        rows.append((name.lower(), written, read))
+    return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_read bigint")
+
+
+def read_extract_jdbc(spark: SparkSession, folder: str, url: str | None = None,
+                      driver: str | None = None, readers: int = 4) -> DataFrame:
+    """Landing rows written to a database, then read back one month at a time.
+
+    Each month is read by ``readers`` parallel range queries on ``user_id``;
+    the union of all months equals the landing table.
+    """
+    from functools import reduce
+
+    from monthstar.session import new_scratch_folder
+    from monthstar.sources import jdbc
+
+    if url is None:
+        url, driver = jdbc.embedded_derby_url(new_scratch_folder(spark, "jdbc"), "landing"), \
+            jdbc.DERBY_DRIVER
+    wh = _wh(spark, folder)
+    landing = wh.landing.select(*LANDING_COLUMNS)
+    jdbc.write_table(landing, url, "EXTRACT", driver=driver)
+    months = sorted(r[0] for r in wh.run_dates.collect())
+    parts = [jdbc.read_month(spark, url, "EXTRACT", m, readers=readers, driver=driver)
+             for m in months]
+    cols = [F.col(c) for c in LANDING_COLUMNS]
+    out = reduce(DataFrame.unionByName, [p.select(*cols) for p in parts])
+    return out.select(*[F.col(c).cast(t) for c, t in zip(LANDING_COLUMNS, [
+        "bigint", "string", "decimal(10,2)", "date", "date", "string", "int", "string",
+        "string", "string", "int", "int", "int", "int", "date"])])
