@@ -55,8 +55,7 @@ def parse_whole(c: Column, data_type: str = "int") -> Column:
     overflows ``data_type``, gives null.
     """
     t = F.trim(c)
-    digits = F.regexp_extract(t, r"^([0-9]+)", 1)
-    return F.when(t.rlike(_WHOLE_PATTERN), digits.try_cast(data_type))
+    return F.when(t.rlike(_WHOLE_PATTERN), F.substring_index(t, ".", 1).try_cast(data_type))
 
 
 def parse_money(c: Column) -> Column:

@@ -1,9 +1,10 @@
 """Conforming: replace dates and labels by the integer keys of the star schema.
 
-Dates join the calendar (inner: a date outside it drops the row); labels join
-their lookup (left: a label with no member gets key 0 and the row is kept).
-The calendar has one row per day of a fixed range, so broadcasting it has a
-known size.  Lookups carry no hint: Spark's adaptive execution measures them
+Dates take the calendar's key (inner: a date outside it drops the row);
+labels join their lookup (left: a label with no member gets key 0 and the row
+is kept).  The calendar holds every day of a fixed range keyed ``yyyymmdd``,
+so its join is a range check and a computed key; ``join_date_key`` joins an
+arbitrary calendar table instead, broadcast with a size known from its range.  Lookups carry no hint: Spark's adaptive execution measures them
 at run time and broadcasts them when under the broadcast threshold, with a
 shuffle join beyond it.
 """
@@ -11,6 +12,7 @@ shuffle join beyond it.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,19 +42,39 @@ def build_calendar(spark: SparkSession, start: dt.date = CALENDAR_START,
         F.date_format(d, "EEEE").alias("day_name"), F.dayofmonth(d).alias("day_of_month"))
 
 
+@dataclass(frozen=True)
+class CalendarRange:
+    """The days the calendar holds; its key is a function of the date (``yyyymmdd``)."""
+
+    start: dt.date = CALENDAR_START
+    end: dt.date = CALENDAR_END
+
+
 def calendar_for_join(calendar: DataFrame, days: int) -> DataFrame:
     """The calendar's (date, date_key) pairs, broadcast when its day count is bounded."""
     pairs = calendar.select("date", "date_key")
     return F.broadcast(pairs) if days <= _MAX_CALENDAR_DAYS else pairs
 
 
-def attach_date_key(df: DataFrame, calendar_pairs: DataFrame, date_col: str,
-                    key_col: str) -> DataFrame:
-    """Inner join of ``date_col`` to the calendar, adding its key as ``key_col``."""
+def join_date_key(df: DataFrame, calendar_pairs: DataFrame, date_col: str,
+                  key_col: str) -> DataFrame:
+    """Inner join of ``date_col`` to a calendar table, adding its key as ``key_col``."""
     cal = calendar_pairs.select(F.col("date").alias(date_col), F.col("date_key").alias(key_col))
     return df.join(cal, date_col, "inner")
 
 
+def attach_date_key(df: DataFrame, calendar: CalendarRange, date_col: str,
+                    key_col: str) -> DataFrame:
+    """Keep rows whose ``date_col`` the calendar holds and add its key as ``key_col``.
+
+    Equal to ``join_date_key`` against ``build_calendar(start, end)``: the
+    calendar has every day of its range and keys each by ``yyyymmdd``, so the
+    inner join is a range check plus the computed key, with no join at all.
+    """
+    inside = F.col(date_col).between(F.lit(calendar.start), F.lit(calendar.end))
+    return df.where(inside).withColumn(key_col, date_key(F.col(date_col)))
+
+
 def in_calendar(d: str, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END):
     """True when a date column lies inside the calendar range."""
     return F.col(d).between(F.lit(start), F.lit(end))
@@ -87,7 +109,7 @@ USAGE_COLUMNS = ("customer_id", "monthly_revenue", "active_profiles",
                  "record_date_key")
 
 
-def conform_versions(versions: DataFrame, calendar_pairs: DataFrame,
+def conform_versions(versions: DataFrame, calendar: CalendarRange,
                      columns: tuple[str, ...],
                      plan: DataFrame | None = None,
                      device: DataFrame | None = None) -> DataFrame:
@@ -98,8 +120,8 @@ def conform_versions(versions: DataFrame, calendar_pairs: DataFrame,
     the conformed layer.  The surrogate key and the current flag are dropped.
     """
     rows = versions.withColumn("valid_to", F.lit(OPEN_END))
-    rows = attach_date_key(rows, calendar_pairs, "join_date", "join_date_key")
-    rows = attach_date_key(rows, calendar_pairs, "record_date", "record_date_key")
+    rows = attach_date_key(rows, calendar, "join_date", "join_date_key")
+    rows = attach_date_key(rows, calendar, "record_date", "record_date_key")
     if plan is not None:
         rows = attach_lookup_key(rows, plan, "subscription_type", "plan_key")
     if device is not None:
@@ -107,8 +129,8 @@ def conform_versions(versions: DataFrame, calendar_pairs: DataFrame,
     return rows.select(*columns)
 
 
-def conform_usage(usage: DataFrame, calendar_pairs: DataFrame) -> DataFrame:
+def conform_usage(usage: DataFrame, calendar: CalendarRange) -> DataFrame:
     """Staged facts with payment and record date keys; facts dated outside are dropped."""
-    rows = attach_date_key(usage, calendar_pairs, "last_payment_date", "last_payment_date_key")
-    rows = attach_date_key(rows, calendar_pairs, "record_date", "record_date_key")
+    rows = attach_date_key(usage, calendar, "last_payment_date", "last_payment_date_key")
+    rows = attach_date_key(rows, calendar, "record_date", "record_date_key")
     return rows.select(*USAGE_COLUMNS)

@@ -69,25 +69,27 @@ def publish_all(conformed: DataFrame, key: str = "customer_id",
                 run_col: str = "record_date") -> DataFrame:
     """The mart dimension after publishing every run's conformed rows in order.
 
-    For each row, the versions published before it are the customer's rows of
-    earlier runs; the one it closes is the one with the greatest
-    ``valid_from``.  A version's final ``valid_to`` comes from the last row
-    that closed it.
+    Take a customer's accepted rows in run order.  A row closes the version
+    with the greatest ``valid_from`` published before it.  So only a row whose
+    ``valid_from`` exceeds every earlier one (a running maximum) is ever
+    closed, and it stays the latest until the next running maximum arrives:
+    its final ``valid_to`` is that row's ``valid_from`` minus one day, or, if
+    none comes, the customer's last row's ``valid_from`` minus one day.  Rows
+    that are not running maxima, and a customer's last row, stay open.  One
+    window per customer computes this; no row is paired with another.
     """
     refused = refused_runs(conformed, [key, "valid_from"], run_col)
     rows = conformed.where(~F.col(run_col).isin(refused)) if refused else conformed
-    earlier = (Window.partitionBy(key).orderBy(run_col)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    tagged = rows.withColumn("_latest_before", F.max("valid_from").over(earlier))
-    closers = (tagged.where(F.col("_latest_before").isNotNull())
-               .groupBy(F.col(key).alias("_closer_key"), F.col("_latest_before").alias("_target"))
-               .agg(F.max_by(F.date_sub("valid_from", 1), F.col(run_col)).alias("_closed_to")))
-    joined = tagged.join(
-        closers,
-        (F.col(key) == F.col("_closer_key")) & (F.col("valid_from") == F.col("_target")),
-        "left")
-    return (joined.withColumn("valid_to", F.coalesce("_closed_to", F.lit(OPEN_END)))
-            .drop("_latest_before", "_closer_key", "_target", "_closed_to"))
+    order = Window.partitionBy(key).orderBy(run_col)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    after = order.rowsBetween(1, Window.unboundedFollowing)
+    peak = F.max("valid_from").over(before)
+    marked = rows.withColumn("_is_peak", peak.isNull() | (F.col("valid_from") > peak))
+    next_peak = F.first(F.when(F.col("_is_peak"), F.col("valid_from")), ignorenulls=True).over(after)
+    last_from = F.last("valid_from").over(after)
+    closed_by = F.when(F.col("_is_peak"), F.coalesce(next_peak, last_from))
+    return (marked.withColumn("valid_to", F.coalesce(F.date_sub(closed_by, 1), F.lit(OPEN_END)))
+            .drop("_is_peak"))
 
 
 def publish_batch(mart: DataFrame, batch: DataFrame, key: str = "customer_id") -> DataFrame:

@@ -170,8 +170,7 @@ def run_month(spark: SparkSession, store: WarehouseStore, extract: DataFrame,
         return added
 
     # conform -----------------------------------------------------------------
-    days = (CALENDAR_END - CALENDAR_START).days + 1
-    cal = C.calendar_for_join(C.build_calendar(spark, CALENDAR_START, CALENDAR_END), days)
+    cal = C.CalendarRange(CALENDAR_START, CALENDAR_END)
     conformed = {
         "customer": store.replace(
             C.conform_versions(new_versions["customer"], cal, C.CUSTOMER_COLUMNS),

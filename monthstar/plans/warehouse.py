@@ -71,9 +71,8 @@ class Warehouse:
         return C.build_calendar(self.spark, self.calendar_start, self.calendar_end)
 
     @cached_property
-    def calendar_pairs(self) -> DataFrame:
-        days = (self.calendar_end - self.calendar_start).days + 1
-        return C.calendar_for_join(self.calendar, days)
+    def calendar_range(self) -> C.CalendarRange:
+        return C.CalendarRange(self.calendar_start, self.calendar_end)
 
     @cached_property
     def plan_lookup(self) -> DataFrame:
@@ -118,18 +117,18 @@ class Warehouse:
     # conformed -----------------------------------------------------------
     @cached_property
     def conformed_customer(self) -> DataFrame:
-        return C.conform_versions(self.customer_versions, self.calendar_pairs,
+        return C.conform_versions(self.customer_versions, self.calendar_range,
                                   C.CUSTOMER_COLUMNS)
 
     @cached_property
     def conformed_subscription(self) -> DataFrame:
-        return C.conform_versions(self.subscription_versions, self.calendar_pairs,
+        return C.conform_versions(self.subscription_versions, self.calendar_range,
                                   C.SUBSCRIPTION_COLUMNS, plan=self.plan_lookup,
                                   device=self.device_lookup)
 
     @cached_property
     def conformed_usage(self) -> DataFrame:
-        return C.conform_usage(self.staged_usage, self.calendar_pairs)
+        return C.conform_usage(self.staged_usage, self.calendar_range)
 
     # mart ----------------------------------------------------------------
     @cached_property
