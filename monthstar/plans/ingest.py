@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthstar.functions.cleaning import (LABEL_WIDTHS, TYPED_COLUMNS,
