@@ -395,3 +395,17 @@ def read_extract_jdbc(spark: SparkSession, folder: str, url: str | None = None,
     return out.select(*[F.col(c).cast(t) for c, t in zip(LANDING_COLUMNS, [
         "bigint", "string", "decimal(10,2)", "date", "date", "string", "int", "string",
         "string", "string", "int", "int", "int", "int", "date"])])
+
+
+# added reports ---------------------------------------------------------------
+
+def churned_customers_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers not seen in the last run, by the month, plan and country they were last seen with."""
+    wh = _wh(spark, folder)
+    last_run = wh.run_dates.agg(F.max("run_date")).first()[0]
+    return reports.churned_customers_by_plan(wh.landing, last_run)
+
+
+def plan_price_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue values per plan label and month with the lines paying each."""
+    return reports.plan_price_points(_wh(spark, folder).landing)

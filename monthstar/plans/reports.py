@@ -228,3 +228,31 @@ def approx_distinct_subscribers_by_country(staged_customer: DataFrame,
         F.approx_count_distinct("customer_id", relative_error).cast("double")
         .alias("customers_estimate"),
         F.count("*").alias("row_count"))
+
+
+def churned_customers_by_plan(landing: DataFrame, last_run: dt.date) -> DataFrame:
+    """Customers whose last landed month is before ``last_run``, by their last plan and country.
+
+    Each customer's latest landing row (one aggregation per customer, with
+    map-side partial aggregation) gives the month they were last seen and the
+    plan and country they had then; labels as staged (``N/D`` for missing).
+    """
+    last = (landing.groupBy("user_id")
+            .agg(F.max_by(F.struct(
+                F.col("record_date").alias("last_record_date"),
+                F.coalesce("subscription_type", F.lit("N/D")).alias("subscription_type"),
+                F.coalesce("country", F.lit("N/D")).alias("country")), "record_date").alias("l"))
+            .select("l.*"))
+    return (last.where(F.col("last_record_date") < F.lit(last_run))
+            .groupBy("last_record_date", "subscription_type", "country")
+            .agg(F.count("*").alias("churned")))
+
+
+def plan_price_points(landing: DataFrame) -> DataFrame:
+    """Monthly revenue values per plan label and month, with the lines paying each."""
+    rows = landing.select(
+        "record_date",
+        F.coalesce("subscription_type", F.lit("N/D")).alias("subscription_type"),
+        F.coalesce("monthly_revenue", F.lit(0).cast("decimal(10,2)")).alias("monthly_revenue"))
+    return rows.groupBy("record_date", "subscription_type", "monthly_revenue").agg(
+        F.count("*").alias("lines"))
