@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the named jobs, one ``.sql`` file per job.
+"""DuckDB statements for the named jobs, one ``.sql`` file per job.
 
 Each file is a complete statement over the raw tables registered as views
 (``subscription_extract``, ``drop_files``, ``load_runs``).  Files starting
@@ -18,6 +18,6 @@ def _expand(text: str) -> str:
     return _INCLUDE.sub(lambda m: _expand((_HERE / f"_{m.group(1)}.sql").read_text()), text)
 
 
-def reference_sql() -> dict[str, str]:
+def expected_rows_sql() -> dict[str, str]:
     """Job name -> DuckDB statement."""
     return {p.stem: _expand(p.read_text()) for p in sorted(_HERE.glob("[a-z]*.sql"))}

@@ -1,4 +1,4 @@
-"""Run a job on Spark and its DuckDB reference statement, and compare the rows."""
+"""Run a job on Spark and its DuckDB statement, and compare the rows."""
 
 from __future__ import annotations
 

@@ -20,6 +20,7 @@ def _brute(facts, versions):
 
 
 def test_matches_brute_force_on_published_marts(spark):
+    # made-up customers and versions, drawn at random for the test
     rnd = random.Random(7)
     rows = []
     runs = [D(2024, m, 28) for m in range(1, 13)]

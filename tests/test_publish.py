@@ -28,6 +28,7 @@ def _sequential(rows):
     return sorted(tuple(m) for m in mart)
 
 
+# Made-up conformed rows for the test.
 ROWS = [
     # ordinary changes
     (1, "Chile", D(2024, 1, 28), D(2021, 3, 1), OPEN_END),
