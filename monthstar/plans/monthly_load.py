@@ -95,6 +95,18 @@ class WarehouseStore:
         return sorted(r[0] for r in log.select("run_date").distinct().collect())
 
 
+def count_rows(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several written tables, gathered by one job."""
+    if not tables:
+        return {}
+    parts = [df.agg(F.count("*").alias("n")).select(F.lit(name).alias("item"), "n")
+             for name, df in tables.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r.item: int(r.n) for r in union.collect()}
+
+
 def check_run_order(done: list[dt.date], run_date: dt.date) -> dt.date | None:
     """The previous completed run for ``run_date``; raises when the date is refused."""
     if not done:
@@ -131,7 +143,7 @@ def run_month(spark: SparkSession, store: WarehouseStore, extract: DataFrame,
     gate(batch, "landing", ["user_id", "record_date"], ["user_id", "record_date"])
     store.replace_month(batch, "landing/extract", month)
     landing = store.read(schemas.LANDING, "landing/extract", f"record_month={month.isoformat()}")
-    added["landing"] = landing.count()
+    counts = {"landing": landing}
     added["rejected_deliveries"] = len(refused_paths)
     if stop_after == "ingest":
         return added
@@ -144,7 +156,7 @@ def run_month(spark: SparkSession, store: WarehouseStore, extract: DataFrame,
         grown = grow_lookup(before, landing, label, key, month)
         gate(grown, f"{table} lookup", [label], [key, label])
         lookups[table] = store.write_version(grown, f"lookup/{table}", run_date)
-        added[f"{table}_lookup"] = lookups[table].count() - before.count()
+        counts[f"{table}_lookup"] = lookups[table].where(F.col("first_month") == F.lit(month))
     if stop_after == "lookups":
         return added
 
@@ -165,7 +177,7 @@ def run_month(spark: SparkSession, store: WarehouseStore, extract: DataFrame,
         after, _ = apply_batch(before, staged, run_date, spec)
         written = store.write_version(after, f"history/{table}", run_date)
         new_versions[table] = written.where(F.col("record_date") == F.lit(run_date))
-        added[f"{table}_history"] = new_versions[table].count()
+        counts[f"{table}_history"] = new_versions[table]
     if stop_after == "history":
         return added
 
@@ -192,21 +204,21 @@ def run_month(spark: SparkSession, store: WarehouseStore, extract: DataFrame,
         batch = conformed[table]
         gate_required(batch, f"mart {table}", list(cols))
         if refused_runs(batch, ["customer_id", "valid_from"], published=before):
-            after, count = before, 0
+            after = before
         else:
-            after, count = publish_batch(before, batch), batch.count()
+            after = publish_batch(before, batch)
+            counts[f"mart_{table}"] = batch
         store.write_version(after.select(*cols), f"mart/{table}", run_date)
-        added[f"mart_{table}"] = count
     facts = conformed["usage"]
     fact_key = ["customer_id", "last_payment_date_key", "record_date_key"]
     published = store.read(schemas.CONFORMED_USAGE, "mart/usage").where(
         F.col("record_date") != F.lit(run_date))
     gate_required(facts, "mart usage", list(C.USAGE_COLUMNS))
-    if refused_runs(facts, fact_key, published=published):
-        added["mart_usage"] = 0
-    else:
+    if not refused_runs(facts, fact_key, published=published):
         store.replace_month(facts, "mart/usage", month)
-        added["mart_usage"] = facts.count()
+        counts["mart_usage"] = facts
+    added.update(count_rows(spark, counts))
+    added.update({item: 0 for item in ITEMS if item not in added})
     if stop_after == "publish":
         return added
 
