@@ -1,0 +1 @@
+"""Reusable DataFrame operators: keys, lookups, history, conform, publish, joins, checks."""

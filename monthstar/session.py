@@ -59,12 +59,6 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/monthstar-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_session_settings(spark: SparkSession) -> None:
-    """Apply the settings the warehouse needs to a session made elsewhere."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-
 def write_to_scratch(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint root and read it back.
 
