@@ -1,12 +1,13 @@
 """Conforming: replace dates and labels by the integer keys of the star schema.
 
 Dates take the calendar's key (inner: a date outside it drops the row);
-labels join their lookup (left: a label with no member gets key 0 and the row
-is kept).  The calendar holds every day of a fixed range keyed ``yyyymmdd``,
-so its join is a range check and a computed key; ``join_date_key`` joins an
-arbitrary calendar table instead, broadcast with a size known from its range.  Lookups carry no hint: Spark's adaptive execution measures them
-at run time and broadcasts them when under the broadcast threshold, with a
-shuffle join beyond it.
+labels join their lookup (left: a label with no member gets key 0 and the
+row is kept).  The calendar holds every day of a fixed range keyed
+``yyyymmdd``, so its join is a range check and a computed key;
+``join_date_key`` joins an arbitrary calendar table instead, broadcast with a
+size known from its range.  Lookups carry no hint: Spark's adaptive execution
+measures them at run time and broadcasts them when under the broadcast
+threshold, with a shuffle join beyond it.
 """
 
 from __future__ import annotations

@@ -5,11 +5,12 @@ running each month in order (``monthstar.plans.monthly_load``), expressed as
 one DataFrame plan per table.  Layers are built lazily and memoised, so a
 report only pays for the layers it reads.
 
-Scale notes: the extract is scanned with column pruning; the layers shuffle
-on ``customer_id`` (history, publish) or aggregate with map-side partial
-aggregation (defects, lookups); the calendar is broadcast with a size known
-from its date range and lookups behind a row-count check.  The histories go
-through ``sequence_keys``, which writes them once to the checkpoint folder.
+Scale notes: the extract is scanned with column pruning and its selected
+lines are typed once and written; the layers shuffle on ``customer_id``
+(history, publish) or aggregate with map-side partial aggregation (defects,
+lookups, reports); calendar keys are computed from the date (no join) and
+lookups join with a run-time size check.  The keyed histories go through
+``sequence_keys``, which writes them once to the checkpoint folder.
 """
 
 from __future__ import annotations
