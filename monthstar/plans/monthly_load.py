@@ -23,6 +23,8 @@ is refused.  Every write is preceded by a validation gate.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,6 +97,18 @@ class WarehouseStore:
         return sorted(r[0] for r in log.select("run_date").distinct().collect())
 
 
+def concurrently(steps: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent steps as concurrent Spark jobs; results by name.
+
+    The customer, subscription and usage branches of a step read and write
+    different tables, so their jobs can share the cluster instead of queueing.
+    The first failure is raised after all steps finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def count_rows(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, int]:
     """Row counts of several written tables, gathered by one job."""
     if not tables:
@@ -149,74 +163,89 @@ def run_month(spark: SparkSession, store: WarehouseStore, extract: DataFrame,
         return added
 
     # lookups -----------------------------------------------------------------
-    lookups = {}
-    for table, label, key, schema in (("plan", "subscription_type", "plan_key", schemas.PLAN_LOOKUP),
-                                      ("device", "device", "device_key", schemas.DEVICE_LOOKUP)):
+    def grow(table: str, label: str, key: str, schema: StructType) -> DataFrame:
         before = store.version(schema, f"lookup/{table}", prev)
         grown = grow_lookup(before, landing, label, key, month)
         gate(grown, f"{table} lookup", [label], [key, label])
-        lookups[table] = store.write_version(grown, f"lookup/{table}", run_date)
-        counts[f"{table}_lookup"] = lookups[table].where(F.col("first_month") == F.lit(month))
+        return store.write_version(grown, f"lookup/{table}", run_date)
+
+    lookups = concurrently({
+        "plan": lambda: grow("plan", "subscription_type", "plan_key", schemas.PLAN_LOOKUP),
+        "device": lambda: grow("device", "device", "device_key", schemas.DEVICE_LOOKUP)})
+    for table, df in lookups.items():
+        counts[f"{table}_lookup"] = df.where(F.col("first_month") == F.lit(month))
     if stop_after == "lookups":
         return added
 
     # stage -------------------------------------------------------------------
-    staged_customer = store.replace(staging.stage_customer(landing), "staged/customer")
-    staged_subscription = store.replace(staging.stage_subscription(landing), "staged/subscription")
-    staged_usage = store.replace(staging.stage_usage(landing), "staged/usage")
+    staged = concurrently({
+        "customer": lambda: store.replace(staging.stage_customer(landing), "staged/customer"),
+        "subscription": lambda: store.replace(staging.stage_subscription(landing),
+                                              "staged/subscription"),
+        "usage": lambda: store.replace(staging.stage_usage(landing), "staged/usage")})
     if stop_after == "stage":
         return added
 
     # history -----------------------------------------------------------------
-    new_versions = {}
-    for table, staged, spec, schema in (
-            ("customer", staged_customer, CUSTOMER, schemas.CUSTOMER_HISTORY),
-            ("subscription", staged_subscription, SUBSCRIPTION, schemas.SUBSCRIPTION_HISTORY)):
-        gate(staged, f"staged {table}", ["customer_id"], ["customer_id"])
+    def history(table: str, spec, schema: StructType) -> DataFrame:
+        gate(staged[table], f"staged {table}", ["customer_id"], ["customer_id"])
         before = store.version(schema, f"history/{table}", prev)
-        after, _ = apply_batch(before, staged, run_date, spec)
+        after, _ = apply_batch(before, staged[table], run_date, spec)
         written = store.write_version(after, f"history/{table}", run_date)
-        new_versions[table] = written.where(F.col("record_date") == F.lit(run_date))
-        counts[f"{table}_history"] = new_versions[table]
+        return written.where(F.col("record_date") == F.lit(run_date))
+
+    new_versions = concurrently({
+        "customer": lambda: history("customer", CUSTOMER, schemas.CUSTOMER_HISTORY),
+        "subscription": lambda: history("subscription", SUBSCRIPTION,
+                                        schemas.SUBSCRIPTION_HISTORY)})
+    for table, df in new_versions.items():
+        counts[f"{table}_history"] = df
     if stop_after == "history":
         return added
 
     # conform -----------------------------------------------------------------
     cal = C.CalendarRange(CALENDAR_START, CALENDAR_END)
-    conformed = {
-        "customer": store.replace(
+    conformed = concurrently({
+        "customer": lambda: store.replace(
             C.conform_versions(new_versions["customer"], cal, C.CUSTOMER_COLUMNS),
             "conformed/customer"),
-        "subscription": store.replace(
+        "subscription": lambda: store.replace(
             C.conform_versions(new_versions["subscription"], cal, C.SUBSCRIPTION_COLUMNS,
                                plan=lookups["plan"], device=lookups["device"]),
             "conformed/subscription"),
-        "usage": store.replace(C.conform_usage(staged_usage, cal), "conformed/usage"),
-    }
+        "usage": lambda: store.replace(C.conform_usage(staged["usage"], cal), "conformed/usage")})
     if stop_after == "conform":
         return added
 
     # publish -----------------------------------------------------------------
-    for table, schema, cols in (("customer", schemas.CONFORMED_CUSTOMER, C.CUSTOMER_COLUMNS),
-                                ("subscription", schemas.CONFORMED_SUBSCRIPTION,
-                                 C.SUBSCRIPTION_COLUMNS)):
+    def publish_dimension(table: str, schema: StructType, cols) -> DataFrame | None:
         before = store.version(schema, f"mart/{table}", prev)
         batch = conformed[table]
         gate_required(batch, f"mart {table}", list(cols))
-        if refused_runs(batch, ["customer_id", "valid_from"], published=before):
-            after = before
-        else:
-            after = publish_batch(before, batch)
-            counts[f"mart_{table}"] = batch
+        accepted = not refused_runs(batch, ["customer_id", "valid_from"], published=before)
+        after = publish_batch(before, batch) if accepted else before
         store.write_version(after.select(*cols), f"mart/{table}", run_date)
-    facts = conformed["usage"]
-    fact_key = ["customer_id", "last_payment_date_key", "record_date_key"]
-    published = store.read(schemas.CONFORMED_USAGE, "mart/usage").where(
-        F.col("record_date") != F.lit(run_date))
-    gate_required(facts, "mart usage", list(C.USAGE_COLUMNS))
-    if not refused_runs(facts, fact_key, published=published):
+        return batch if accepted else None
+
+    def publish_facts() -> DataFrame | None:
+        facts = conformed["usage"]
+        fact_key = ["customer_id", "last_payment_date_key", "record_date_key"]
+        published = store.read(schemas.CONFORMED_USAGE, "mart/usage").where(
+            F.col("record_date") != F.lit(run_date))
+        gate_required(facts, "mart usage", list(C.USAGE_COLUMNS))
+        if refused_runs(facts, fact_key, published=published):
+            return None
         store.replace_month(facts, "mart/usage", month)
-        counts["mart_usage"] = facts
+        return facts
+
+    published_rows = concurrently({
+        "mart_customer": lambda: publish_dimension("customer", schemas.CONFORMED_CUSTOMER,
+                                                   C.CUSTOMER_COLUMNS),
+        "mart_subscription": lambda: publish_dimension("subscription",
+                                                       schemas.CONFORMED_SUBSCRIPTION,
+                                                       C.SUBSCRIPTION_COLUMNS),
+        "mart_usage": publish_facts})
+    counts.update({k: v for k, v in published_rows.items() if v is not None})
     added.update(count_rows(spark, counts))
     added.update({item: 0 for item in ITEMS if item not in added})
     if stop_after == "publish":
