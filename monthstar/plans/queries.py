@@ -8,14 +8,18 @@ same rules as the monthly load) and returns a lazy DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthstar.plans import quality, reports, runs
+from monthstar.schemas import LANDING
+from monthstar.plans.catalog import check_extract_columns, declare_tables
 from monthstar.plans.ingest import LANDING_COLUMNS
 from monthstar.plans.warehouse import Warehouse
-from monthstar.sources import drop_area
+from monthstar.session import new_scratch_folder
+from monthstar.sources import drop_area, jdbc
 from monthstar.sources.tables import read_drop_files, read_extract, read_load_runs
 
 # Day of the default customer snapshot.
@@ -333,9 +337,6 @@ def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
     The raw extract in ``folder`` must provide every column landing types;
     the result lists each declared table with its location and columns.
     """
-    from monthstar.plans.catalog import check_extract_columns, declare_tables
-    from monthstar.session import new_scratch_folder
-
     missing = check_extract_columns(read_extract(spark, folder))
     if missing:
         raise ValueError(f"extract lacks columns {missing}")
@@ -351,9 +352,6 @@ def export_mart_jdbc(spark: SparkSession, folder: str, url: str | None = None,
     Without ``url`` an embedded Derby database under the checkpoint root is
     used, which only this process can open (see ``sources.jdbc``).
     """
-    from monthstar.session import new_scratch_folder
-    from monthstar.sources import jdbc
-
     if url is None:
         url, driver = jdbc.embedded_derby_url(new_scratch_folder(spark, "jdbc"), "mart"), \
             jdbc.DERBY_DRIVER
@@ -376,11 +374,6 @@ def read_extract_jdbc(spark: SparkSession, folder: str, url: str | None = None,
     Each month is read by ``readers`` parallel range queries on ``user_id``;
     the union of all months equals the landing table.
     """
-    from functools import reduce
-
-    from monthstar.session import new_scratch_folder
-    from monthstar.sources import jdbc
-
     if url is None:
         url, driver = jdbc.embedded_derby_url(new_scratch_folder(spark, "jdbc"), "landing"), \
             jdbc.DERBY_DRIVER
@@ -390,11 +383,8 @@ def read_extract_jdbc(spark: SparkSession, folder: str, url: str | None = None,
     months = sorted(r[0] for r in wh.run_dates.collect())
     parts = [jdbc.read_month(spark, url, "EXTRACT", m, readers=readers, driver=driver)
              for m in months]
-    cols = [F.col(c) for c in LANDING_COLUMNS]
-    out = reduce(DataFrame.unionByName, [p.select(*cols) for p in parts])
-    return out.select(*[F.col(c).cast(t) for c, t in zip(LANDING_COLUMNS, [
-        "bigint", "string", "decimal(10,2)", "date", "date", "string", "int", "string",
-        "string", "string", "int", "int", "int", "int", "date"])])
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in LANDING.fields]
+    return reduce(DataFrame.unionByName, [p.select(*typed) for p in parts])
 
 
 # added reports ---------------------------------------------------------------
