@@ -178,19 +178,24 @@ def run_month(spark: SparkSession, store: WarehouseStore, extract: DataFrame,
         return added
 
     # stage -------------------------------------------------------------------
+    def stage(table: str, rows: DataFrame) -> DataFrame:
+        gate(rows, f"staged {table}", ["customer_id"], rows.columns)
+        return store.replace(rows, f"staged/{table}")
+
     staged = concurrently({
-        "customer": lambda: store.replace(staging.stage_customer(landing), "staged/customer"),
-        "subscription": lambda: store.replace(staging.stage_subscription(landing),
-                                              "staged/subscription"),
-        "usage": lambda: store.replace(staging.stage_usage(landing), "staged/usage")})
+        "customer": lambda: stage("customer", staging.stage_customer(landing)),
+        "subscription": lambda: stage("subscription", staging.stage_subscription(landing)),
+        "usage": lambda: stage("usage", staging.stage_usage(landing))})
     if stop_after == "stage":
         return added
 
     # history -----------------------------------------------------------------
     def history(table: str, spec, schema: StructType) -> DataFrame:
-        gate(staged[table], f"staged {table}", ["customer_id"], ["customer_id"])
         before = store.version(schema, f"history/{table}", prev)
-        after, _ = apply_batch(before, staged[table], run_date, spec)
+        after, fresh = apply_batch(before, staged[table], run_date, spec)
+        # older versions carry earlier record dates, so the run's keys are unique
+        # in the whole history when they are unique among its new versions
+        gate(fresh, f"{table} history", ["customer_id"], fresh.columns)
         written = store.write_version(after, f"history/{table}", run_date)
         return written.where(F.col("record_date") == F.lit(run_date))
 
@@ -205,15 +210,19 @@ def run_month(spark: SparkSession, store: WarehouseStore, extract: DataFrame,
 
     # conform -----------------------------------------------------------------
     cal = C.CalendarRange(CALENDAR_START, CALENDAR_END)
+
+    def conform(table: str, rows: DataFrame) -> DataFrame:
+        gate_required(rows, f"conformed {table}", rows.columns)
+        return store.replace(rows, f"conformed/{table}")
+
     conformed = concurrently({
-        "customer": lambda: store.replace(
-            C.conform_versions(new_versions["customer"], cal, C.CUSTOMER_COLUMNS),
-            "conformed/customer"),
-        "subscription": lambda: store.replace(
-            C.conform_versions(new_versions["subscription"], cal, C.SUBSCRIPTION_COLUMNS,
-                               plan=lookups["plan"], device=lookups["device"]),
-            "conformed/subscription"),
-        "usage": lambda: store.replace(C.conform_usage(staged["usage"], cal), "conformed/usage")})
+        "customer": lambda: conform(
+            "customer", C.conform_versions(new_versions["customer"], cal, C.CUSTOMER_COLUMNS)),
+        "subscription": lambda: conform(
+            "subscription", C.conform_versions(new_versions["subscription"], cal,
+                                               C.SUBSCRIPTION_COLUMNS, plan=lookups["plan"],
+                                               device=lookups["device"])),
+        "usage": lambda: conform("usage", C.conform_usage(staged["usage"], cal))})
     if stop_after == "conform":
         return added
 
