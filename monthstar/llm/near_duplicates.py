@@ -7,8 +7,14 @@ after the first one or two.
 
 Signatures are cut into bands.  Documents that agree on a band are candidates; they are
 confirmed on their full shingle sets, and confirmed links are grouped by union-find.
-Documents with one shingle set count as one throughout, and each candidate group is
-compared with one of its documents rather than pair by pair.
+Documents with one shingle set count as one throughout.
+
+Members of a band are not compared pair by pair.  All are compared with one of them first.
+Of those that stay apart, most hold so many shingles that no other candidate has that they
+can't be linked with any.  The rest are compared with the most typical of them.  Two that
+could still be linked, though one is not linked with it, must deviate from it alike: they
+both hold a shingle that it lacks, or lack one that it holds, and more so the more they
+deviate.  Only those that share one of their rarest deviations are compared as pairs.
 """
 
 from __future__ import annotations
@@ -17,17 +23,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthstar.llm.components import connected_components
 from monthstar.llm.hashing import SubstringHashes, by_size, mix
 from monthstar.session import write_to_scratch
 
-#: At a similarity of 0.8 a pair shares no band with a chance of 1 in 10 million.
-ROWS, BANDS = 4, 31
+#: At a similarity of 0.8 a pair shares no band with a chance of 5 in a million.
+ROWS, BANDS = 6, 40
 PLACES = ROWS * BANDS
-_TURN = np.uint64(57)
+#: A place holds the turn of its offer in the top 8 bits, so there are 256 places at most.
+_TURN = np.uint64(56)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -76,7 +83,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
     # Elements of a set are sorted, so written backwards the least value of a place stays.
     place = draw(0)
-    least[(owner + place)[::-1]] = (element >> np.uint64(7))[::-1]
+    least[(owner + place)[::-1]] = (element >> np.uint64(8))[::-1]
     order = None
     for turn in range(1, PLACES):
         open_sets = (least.reshape(-1, PLACES).max(axis=1) >> _TURN) >= turn
@@ -94,7 +101,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
         swap = draw(turn)
         place = order[row, swap]
         order[row, swap] = order[:, turn]
-        offer = np.uint64(turn) << _TURN | mix(element ^ np.uint64(turn * 0xD6E8FEB86659FD93 % (1 << 64))) >> np.uint64(7)
+        offer = np.uint64(turn) << _TURN | mix(element ^ np.uint64(turn * 0xD6E8FEB86659FD93 % (1 << 64))) >> np.uint64(8)
         np.minimum.at(least, owner + place, offer)
     return least.reshape(-1, PLACES)
 
@@ -128,6 +135,19 @@ def _sketch(words: int):
     return run
 
 
+def _shingle_rows(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = np.asarray(batch.column("doc_id"))
+            texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
+            for first, last in by_size(texts):
+                sets = shingle_sets(texts[first:last], words)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(ids[first:last], [len(s) for s in sets])), pa.array(np.concatenate(sets).view(np.int64))],
+                    names=["doc_id", "shingle"])
+    return run
+
+
 def _confirm(words: int, percent: int):
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -149,6 +169,39 @@ def _confirm(words: int, percent: int):
     return run
 
 
+_DEVIATION = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("linked", pa.bool_()), ("strong", pa.int64()),
+                        ("weak", pa.int64()), ("shingle", pa.int64())])
+
+
+def _deviations(words: int, percent: int):
+    """Shingles that only one of ``a`` and ``b`` holds, a row each, and one without a shingle for links.
+
+    Say x and y are linked, x is not linked with the hub, and they deviate from it in dx and
+    dy shingles.  Then they share more than (dy - k * (ny - nh)) / 2 deviations, with the
+    set sizes n and k = (100 - percent) / (100 + percent), and at least dx - k * (nx + ny).
+    Two sets that share t members also share one of the first d - t + 1 of each in any
+    common order: ``strong`` and ``weak`` are these numbers for the two bounds.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hub, hub_set = None, None
+        for batch in batches:
+            a, b = batch.column("a").to_pylist(), batch.column("b").to_pylist()
+            rows = []
+            for i, own in enumerate(shingle_sets([(t or "").encode() for t in batch.column("text_b").to_pylist()], words)):
+                if a[i] != hub:
+                    hub, hub_set = a[i], shingle_sets([(batch.column("text_a")[i].as_py() or "").encode()], words)[0]
+                differ = np.setxor1d(hub_set, own, assume_unique=True).view(np.int64).tolist()
+                n, d, n_hub = len(own), len(differ), len(hub_set)
+                linked = (100 + percent) * d <= (100 - percent) * (n + n_hub)
+                shared = max(((100 + percent) * d - (100 - percent) * (n - n_hub)) // (2 * (100 + percent)) + 1, 1)
+                least = max(d - n * (100 - percent) // percent, 1)
+                head = (a[i], b[i], linked, d - shared + 1, d - least + 1)
+                rows += [(*head, shingle) for shingle in ([None] if linked else []) + differ]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [()] * 6, _DEVIATION)],
+                                             schema=_DEVIATION)
+    return run
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5,
                           percent: int = 80) -> DataFrame:
     """Group documents whose sets of word shingles overlap by ``percent`` or more.
@@ -167,33 +220,52 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         sketches.where("n_shingles > 0").groupBy(*same).agg(F.min(F.struct("doc_id", "bands")).alias("first"))
         .select(*same, "first.*"), "distinct-sets")
     entries = firsts.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    hubs = (entries.groupBy("band").agg(F.min(F.struct("doc_id", "n_shingles")).alias("hub"), F.count("*").alias("n"))
+            .where("n > 1"))
+    shared = write_to_scratch(entries.join(hubs, "band").select("band", "doc_id", "n_shingles", "hub"), "shared-bands")
+    candidates = write_to_scratch(texts.join(shared.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]), "candidates")
+
+    def with_texts(pairs: DataFrame) -> DataFrame:
+        side = lambda name: candidates.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+        return (pairs.select("a", "b").distinct().join(side("b"), "b").join(side("a"), "a").sortWithinPartitions("a")
+                .select("a", "b", "text_a", "text_b"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        close = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        return (close.select("a", "b").distinct()
-                .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-                .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-                .sortWithinPartitions("a").select("a", "b", "text_a", "text_b")
-                .mapInArrow(_confirm(words, percent), "a long, b long"))
+        return write_to_scratch(with_texts(pairs).mapInArrow(_confirm(words, percent), "a long, b long"), "confirmed")
 
-    hubs = (entries.groupBy("band").agg(F.min(F.struct("doc_id", "n_shingles")).alias("hub"), F.count("*").alias("n"))
-            .where("n > 1"))
-    links = write_to_scratch(confirmed(
-        entries.join(hubs, "band").where("doc_id <> hub.doc_id")
-        .select(F.col("hub.doc_id").alias("a"), F.col("hub.n_shingles").alias("n_a"),
-                F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"))), "confirmed")
-    groups = connected_components(links)
+    enough = lambda common, union: 100 * common >= percent * union
+    links = confirmed(shared.where("doc_id <> hub.doc_id")
+                      .where(enough(F.least("n_shingles", "hub.n_shingles"), F.greatest("n_shingles", "hub.n_shingles")))
+                      .select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")))
 
-    # Members of one band that are still apart: compare them across groups.
-    placed = (entries.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    # Bands whose members are in several groups so far.
+    placed = (shared.drop("hub").join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     apart = write_to_scratch(placed.join(mixed.select("band"), "band"), "apart")
-    left, right = (apart.select("band", F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"),
-                                F.col("component").alias(f"of_{x}")) for x in "ab")
-    tested = hubs.select("band", F.col("hub.doc_id").alias("a"))
-    more = confirmed(left.join(tested, ["band", "a"], "left_anti").join(right, "band").where("a < b and of_a <> of_b"))
-    groups = connected_components(links.unionByName(more))
+    own = (candidates.join(apart.select("doc_id").distinct(), "doc_id").mapInArrow(_shingle_rows(words), "doc_id long, shingle long")
+           .groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+           .groupBy("doc_id").agg(F.count("*").alias("own")))
+    apart = write_to_scratch(apart.join(own, "doc_id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+                             .where(enough(F.col("n_shingles") - F.col("own"), F.col("n_shingles"))), "linkable")
+
+    typical = apart.groupBy("band").agg(F.min(F.struct(F.col("own") / F.col("n_shingles"), "doc_id")).alias("hub"))
+    deviations = write_to_scratch(
+        with_texts(apart.join(typical, "band").where("doc_id <> hub.doc_id")
+                   .select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")))
+        .mapInArrow(_deviations(words, percent), "a long, b long, linked boolean, strong long, weak long, shingle long"), "deviations")
+    known = deviations.where("shingle is not null")
+    common = known.groupBy("a", "shingle").agg(F.count("*").alias("holders"))
+    ranked = write_to_scratch(
+        known.join(common, ["a", "shingle"])
+        .withColumn("rank", F.row_number().over(Window.partitionBy("a", "b").orderBy("holders", "shingle")))
+        .where("holders > 1 and rank <= greatest(strong, if(linked, 0, weak))"), "rare-deviations")
+    x, y = (ranked.select("a", "shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("b", "linked", "rank", "strong", "weak"))) for name in "xy")
+    pairs = x.join(y, ["a", "shingle"]).where(
+        "rank_x <= strong_x and not linked_y and rank_y <= if(linked_x, weak_y, strong_y) and (linked_x or b_x < b_y)")
+    links = (links.unionByName(deviations.where("shingle is null").select("a", "b"))
+             .unionByName(confirmed(pairs.select(F.col("b_x").alias("a"), F.col("b_y").alias("b")))))
+    groups = connected_components(links)
 
     labels = (firsts.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .select(*same, F.coalesce("component", "doc_id").alias("component_id")))
