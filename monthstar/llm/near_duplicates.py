@@ -249,20 +249,25 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     apart = write_to_scratch(apart.join(own, "doc_id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
                              .where(enough(F.col("n_shingles") - F.col("own"), F.col("n_shingles"))), "linkable")
 
-    typical = apart.groupBy("band").agg(F.min(F.struct(F.col("own") / F.col("n_shingles"), "doc_id")).alias("hub"))
+    # The most typical member of a band shares the most bands with the most documents.
+    reach = (apart.join(apart.groupBy("band").agg(F.count("*").alias("members")), "band")
+             .groupBy("doc_id").agg(F.sum("members").alias("reach")))
+    typical = apart.join(reach, "doc_id").groupBy("band").agg(F.max(F.struct("reach", "doc_id")).alias("hub"))
     deviations = write_to_scratch(
         with_texts(apart.join(typical, "band").where("doc_id <> hub.doc_id")
                    .select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")))
         .mapInArrow(_deviations(words, percent), "a long, b long, linked boolean, strong long, weak long, shingle long"), "deviations")
     known = deviations.where("shingle is not null")
+    placed = apart.select(F.col("doc_id").alias("b"), "component").distinct()
     common = known.groupBy("a", "shingle").agg(F.count("*").alias("holders"))
     ranked = write_to_scratch(
         known.join(common, ["a", "shingle"])
         .withColumn("rank", F.row_number().over(Window.partitionBy("a", "b").orderBy("holders", "shingle")))
-        .where("holders > 1 and rank <= greatest(strong, if(linked, 0, weak))"), "rare-deviations")
-    x, y = (ranked.select("a", "shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("b", "linked", "rank", "strong", "weak"))) for name in "xy")
+        .where("holders > 1 and rank <= greatest(strong, if(linked, 0, weak))").join(placed, "b"), "rare-deviations")
+    x, y = (ranked.select("a", "shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("b", "component", "linked", "rank", "strong", "weak"))) for name in "xy")
     pairs = x.join(y, ["a", "shingle"]).where(
-        "rank_x <= strong_x and not linked_y and rank_y <= if(linked_x, weak_y, strong_y) and (linked_x or b_x < b_y)")
+        "rank_x <= strong_x and not linked_y and rank_y <= if(linked_x, weak_y, strong_y) "
+        "and (linked_x or b_x < b_y) and component_x <> component_y")
     links = (links.unionByName(deviations.where("shingle is null").select("a", "b"))
              .unionByName(confirmed(pairs.select(F.col("b_x").alias("a"), F.col("b_y").alias("b")))))
     groups = connected_components(links)
