@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from monthstar.llm.word_tokens import byte_letters, forget_half
+from monthstar.llm.word_tokens import PACK, as_letters, byte_letters, forget_half, in_groups, new_ones
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Splits a text into the parts that are encoded separately: contractions, words, numbers,
@@ -29,7 +29,7 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: A space that belongs to a longer stretch of white space, so that no part begins there.
 _INNER_SPACE = regex.compile(r"\s (?:\s|$)")
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 
 def default_ranks() -> str:
@@ -86,35 +86,46 @@ class BytePairs:
         self._ranks = read_ranks(path)
         self._model = SentencePieceProcessor(model_proto=sentencepiece_model(self._ranks))
         self._pattern = regex.compile(PATTERN)
-        self._letters = {chr(b): letter for b, letter in byte_letters().items()}
         bytes_of = {letter: b for b, letter in byte_letters().items()}
         self._tokens = [bytes(map(bytes_of.__getitem__, self._model.id_to_piece(i))) for i in range(len(self._ranks))]
         self._known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        """Ids as little-endian 32-bit integers.  No part crosses a space inside the text."""
-        if _INNER_SPACE.search(text):
-            parts = self._pattern.findall(text)
-        else:
-            first, *rest = text.split(" ")
-            parts = [first, *[" " + word for word in rest]]
+        """Ids as little-endian 32-bit integers."""
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of every text.  New parts of all texts are learned together."""
         known = self._known
-        try:
-            return b"".join([known[p] for p in parts])
-        except KeyError:
-            if len(known) > REMEMBERED:
-                forget_half(known)
-            self._learn(list({p for p in parts if p not in known}))
-        return b"".join([known[p] for p in parts])
+        if len(known) > REMEMBERED:
+            forget_half(known)
+        parts = list(map(self._parts, texts))
+        self._learn(new_ones(set().union(*parts), known))
+        return [b"".join(map(known.__getitem__, own)) for own in parts]
+
+    def _parts(self, text: str) -> list[str]:
+        """Stretches that begin at a space or at the start; no pair to encode crosses them."""
+        if _INNER_SPACE.search(text):
+            return self._pattern.findall(text)
+        first, *rest = text.split(" ")
+        return [first, *[" " + word for word in rest]]
 
     def _learn(self, parts: list[str]) -> None:
-        tokens = [self._pattern.findall(part) for part in parts]
-        single = [t.encode() for found in tokens for t in found]
-        mapped = ["".join([self._letters[c] for c in t.decode("latin-1")]) for t in single]
-        ids = iter([[rank] if (rank := self._ranks.get(t)) is not None else found
-                    for t, found in zip(single, self._model.encode(mapped, num_threads=1))])
-        for part, found in zip(parts, tokens):
-            self._known[part] = np.array([i for _ in found for i in next(ids)], dtype="<i4").tobytes()
+        """Most parts are one word with a space before it; only others need the pattern."""
+        words = [part for part in parts if part[1:].isalpha() and (part[0] == " " or part[0].isalpha())]
+        self._known.update(zip(words, self._merge(words)))
+        others = list(set(parts).difference(words))
+        tokens = list(map(self._pattern.findall, others))
+        marks = new_ones(set().union(*tokens), self._known)
+        merged = dict(zip(marks, self._merge(marks)))
+        for part, found in zip(others, tokens):
+            self._known[part] = b"".join([merged.get(t) or self._known[t] for t in found])
+
+    def _merge(self, tokens: list[str]) -> list[bytes]:
+        """Packed ids of parts that are encoded as one; a part in the vocabulary is its own token."""
+        ranks = map(self._ranks.get, map(str.encode, tokens))
+        return [PACK[len(ids)](*ids) if rank is None else PACK[1](rank)
+                for rank, ids in zip(ranks, self._model.encode(list(map(as_letters, tokens)), num_threads=1))]
 
     def decode(self, ids: list[int]) -> bytes:
         """Bytes of the tokens, joined."""
@@ -138,22 +149,12 @@ def encode_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_pairs(path)
-
-        def rows(names: list, found: list[bytes]) -> pa.RecordBatch:
+        for names, texts in in_groups(batches):
+            found = encoder.encode_all(texts)
             ends = np.cumsum([0, *map(len, found)]) // 4
             ids = pa.array(np.frombuffer(b"".join(found), dtype="<i4"))
-            return pa.RecordBatch.from_arrays(
+            yield pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)], schema=schema)
-        for batch in batches:
-            names, found, size = [], [], 0
-            for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                names.append(name)
-                found.append(encoder.encode(content.as_py() or ""))
-                size += len(found[-1])
-                if size > 1 << 23:
-                    yield rows(names, found)
-                    names, found, size = [], [], 0
-            yield rows(names, found)
 
     return docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(run, "doc_id long, ids array<int>")
 

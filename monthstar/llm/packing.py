@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthstar.llm.word_tokens import END_ID, default_vocabulary, word_encoder
+from monthstar.llm.word_tokens import END_ID, default_vocabulary, in_groups, word_encoder
 
 #: Window sizes, smallest first; the largest is the context size.
 WINDOWS = (256, 512, 1024, 2048)
@@ -95,19 +95,15 @@ def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = word_encoder(path), END_ID.to_bytes(4, "little")
         packer = Packer(TaskContext.get().partitionId() << 32)
-        for batch in batches:
-            rows: list[tuple] = []
-            size = 0
-            for doc, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(content.as_py() or "") + end
-                rows.extend(packer.add(doc, ids))
-                size += len(ids)
-                if size > 1 << 24:
-                    rows.extend(packer.pack(last=False))
-                    yield _rows(rows)
-                    rows, size = [], 0
-            rows.extend(packer.pack(last=False))
-            yield _rows(rows)
+        rows: list[tuple] = []
+        for names, texts in in_groups(batches):
+            for doc, ids in zip(names, encoder.encode_all(texts)):
+                rows.extend(packer.add(doc, ids + end))
+            if len(packer.waiting) > 5_000:
+                rows.extend(packer.pack(last=False))
+                yield _rows(rows)
+                rows = []
+        yield _rows(rows)
         yield _rows(list(packer.pack(last=True)))
 
     return docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthstar.llm.elias_fano import EliasFano
-from monthstar.llm.word_tokens import END_ID, default_vocabulary, word_encoder
+from monthstar.llm.word_tokens import END_ID, default_vocabulary, in_groups, word_encoder
 from monthstar.session import new_scratch_folder
 
 MAGIC = b"IDS1"
@@ -87,10 +87,10 @@ def write_token_files(docs: DataFrame, path: str, doc_id: str = "doc_id", text:
         def file() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
                 [pa.array([shard]), pa.array([size]), pa.array([to_file(names, parts)], pa.binary())], schema=schema)
-        for batch in batches:
-            for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for own, texts in in_groups(batches):
+            for name, ids in zip(own, encoder.encode_all(texts)):
                 names.append(name)
-                parts.append(encoder.encode(content.as_py() or "") + end)
+                parts.append(ids + end)
                 size += len(parts[-1]) // 4
                 if size >= FILE_IDS:
                     yield file()

@@ -6,18 +6,24 @@ wherever they stand.  So each distinct word is encoded once and then looked up.
 
 from __future__ import annotations
 
+import codecs
 import functools
 import os
 import re
+import struct
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
-#: Words kept at once; the oldest half goes when they are more, and is encoded anew if met again.
-REMEMBERED = 600_000
+#: Words kept at once; the older half goes when they are more, and is encoded anew if met again.
+REMEMBERED = 800_000
 #: Python also splits at these, the tokenizer does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Letters that are lower-cased one by one and never compose with others.
+_WIDE = re.compile("[^\x00-\xff]")
 #: Words that the normaliser only lower-cases: letters, then perhaps one run of marks.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|%$&*#()-]*)")
 
@@ -35,6 +41,36 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+@functools.cache
+def _letter_table() -> str:
+    return "".join(byte_letters()[b] for b in range(256))
+
+
+def as_letters(text: str) -> str:
+    """The text's UTF-8 bytes, each as its printable stand-in."""
+    return codecs.charmap_decode(text.encode(), "strict", _letter_table())[0]
+
+
+def in_groups(batches: Iterable[pa.RecordBatch], most: int = 1 << 18) -> Iterator[tuple[list, list[str]]]:
+    """Ids and texts (null as empty) of the first two columns, in groups of about ``most`` characters."""
+    ids, texts, size = [], [], 0
+    for batch in batches:
+        for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            ids.append(name)
+            texts.append(text.as_py() or "")
+            size += len(texts[-1])
+            if size >= most or len(texts) >= 10_000:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+    if ids:
+        yield ids, texts
+
+
+def new_ones(found: set, known: dict) -> list:
+    """Members of ``found`` that ``known`` lacks, at a cost that doesn't grow with ``known``."""
+    return [x for x in found if x not in known]
+
+
 def forget_half(known: dict) -> None:
     """Drop the older half of the entries."""
     for key in list(known)[:len(known) // 2]:
@@ -54,41 +90,47 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text, without special tokens."""
-        if _SEPARATORS.search(text):
-            return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-        words = text.split()
-        known = self._words
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            if len(known) > REMEMBERED:
-                forget_half(known)
-            self._learn({w for w in words if w not in known})
-        return b"".join([known[w] for w in words])
+        return self.encode_all([text])[0]
 
-    def _learn(self, words: set[str]) -> None:
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of every text.  New words of all texts are learned together."""
+        known = self._words
+        if len(known) > REMEMBERED:
+            forget_half(known)
         if len(self._pieces) > REMEMBERED:
             forget_half(self._pieces)
-        other = []
-        for word in words:
-            plain = _PLAIN.fullmatch(word)
-            if plain:
-                self._words[word] = self._piece(plain[1].lower()) + (self._piece(plain[2]) if plain[2] else b"")
-            else:
-                other.append(word)
+        words = [[] if _SEPARATORS.search(t) else (t if _WIDE.search(t) else t.lower()).split() for t in texts]
+        self._learn(set(new_ones(set().union(*words), known)))
+        return [b"".join(map(known.__getitem__, own)) if own or not text
+                else _packed(self._tokenizer.encode(text, add_special_tokens=False).ids) for text, own in zip(texts, words)]
+
+    def _learn(self, words: set[str]) -> None:
+        plain = {word: found.groups() for word in words if (found := _PLAIN.fullmatch(word))}
+        pieces = self._pieces
+        parts = {letters.lower() for letters, _ in plain.values()}.union(marks for _, marks in plain.values())
+        for piece in new_ones(parts, pieces):
+            pieces[piece] = _packed([t.id for t in self._model.tokenize(piece if piece.isascii() else as_letters(piece))])
+        self._words.update({word: pieces[letters.lower()] + pieces[marks] for word, (letters, marks) in plain.items()})
+        other = new_ones(words, plain)
         for word, found in zip(other, self._tokenizer.encode_batch_fast(other, add_special_tokens=False)):
             self._words[word] = _packed(found.ids)
 
-    def _piece(self, piece: str) -> bytes:
-        ids = self._pieces.get(piece)
-        if ids is None:
-            mapped = piece if piece.isascii() else "".join(map(byte_letters().__getitem__, piece.encode()))
-            ids = self._pieces[piece] = _packed([t.id for t in self._model.tokenize(mapped)])
-        return ids
+
+class _Packers(dict):
+    """For each length, a function that packs so many ids, little-endian and 32 bits each."""
+
+    def __missing__(self, length: int) -> Callable[..., bytes]:
+        pack = struct.Struct(f"<{length}I").pack
+        if length < 64:
+            self[length] = pack
+        return pack
+
+
+PACK = _Packers()
 
 
 def _packed(ids: list[int]) -> bytes:
-    return b"".join([i.to_bytes(4, "little") for i in ids])
+    return PACK[len(ids)](*ids)
 
 
 @functools.lru_cache(maxsize=2)
