@@ -3,9 +3,7 @@
 Dates take the calendar's key (inner: a date outside it drops the row);
 labels join their lookup (left: a label with no member gets key 0 and the
 row is kept).  The calendar holds every day of a fixed range keyed
-``yyyymmdd``, so its join is a range check and a computed key;
-``join_date_key`` joins an arbitrary calendar table instead, broadcast with a
-size known from its range.  Lookups carry no hint: Spark's adaptive execution
+``yyyymmdd``, so its join is a range check and a computed key.  Lookups carry no hint: Spark's adaptive execution
 measures them at run time and broadcasts them when under the broadcast
 threshold, with a shuffle join beyond it.
 """
@@ -21,9 +19,6 @@ from pyspark.sql import functions as F
 from monthstar.functions.dates import (CALENDAR_END, CALENDAR_START, OPEN_END,
                                        date_key, sunday_week)
 
-# Largest calendar broadcast without question: a century of days.
-_MAX_CALENDAR_DAYS = 36_600
-
 
 def build_calendar(spark: SparkSession, start: dt.date = CALENDAR_START,
                    end: dt.date = CALENDAR_END) -> DataFrame:
@@ -51,24 +46,11 @@ class CalendarRange:
     end: dt.date = CALENDAR_END
 
 
-def calendar_for_join(calendar: DataFrame, days: int) -> DataFrame:
-    """The calendar's (date, date_key) pairs, broadcast when its day count is bounded."""
-    pairs = calendar.select("date", "date_key")
-    return F.broadcast(pairs) if days <= _MAX_CALENDAR_DAYS else pairs
-
-
-def join_date_key(df: DataFrame, calendar_pairs: DataFrame, date_col: str,
-                  key_col: str) -> DataFrame:
-    """Inner join of ``date_col`` to a calendar table, adding its key as ``key_col``."""
-    cal = calendar_pairs.select(F.col("date").alias(date_col), F.col("date_key").alias(key_col))
-    return df.join(cal, date_col, "inner")
-
-
 def attach_date_key(df: DataFrame, calendar: CalendarRange, date_col: str,
                     key_col: str) -> DataFrame:
     """Keep rows whose ``date_col`` the calendar holds and add its key as ``key_col``.
 
-    Equal to ``join_date_key`` against ``build_calendar(start, end)``: the
+    Equal to an inner join with ``build_calendar(start, end)``: the
     calendar has every day of its range and keys each by ``yyyymmdd``, so the
     inner join is a range check plus the computed key, with no join at all.
     """

@@ -66,10 +66,6 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     return typed.select(*meta, *VALUE_COLUMNS, bad.alias("bad_value"), wide.alias("over_width"))
 
 
-DEFECTS_SCHEMA = ("path string, month date, bad_value_rows bigint, over_width_rows bigint, "
-                  "duplicate_user_ids bigint")
-
-
 def delivery_defects(typed: DataFrame) -> DataFrame:
     """Per delivery: lines with bad values, over-wide labels and repeated user ids.
 
@@ -101,15 +97,14 @@ def delivery_defects(typed: DataFrame) -> DataFrame:
             .where("bad_value_rows > 0 OR over_width_rows > 0 OR duplicate_user_ids > 0"))
 
 
-def landing_rows(typed: DataFrame, rejected_paths: list[str]) -> DataFrame:
+def landing_rows(typed: DataFrame, rejected: DataFrame) -> DataFrame:
     """Typed lines of accepted deliveries, stamped with their run date.
 
-    ``rejected_paths`` is a short list (at most one entry per delivery file),
-    so the filter is a literal set that reaches the scan.
+    ``rejected`` names the refused deliveries in its column ``path``.
     """
-    accepted = typed.where(~F.col("source_path").isin(rejected_paths)) if rejected_paths else typed
-    return accepted.select(*[F.col(c) for c in VALUE_COLUMNS],
-                           F.col("run_date").alias("record_date"))
+    refused = rejected.select(F.col("path").alias("source_path"))
+    return typed.join(refused, "source_path", "left_anti").select(
+        *[F.col(c) for c in VALUE_COLUMNS], F.col("run_date").alias("record_date"))
 
 
 class Ingest:
@@ -140,29 +135,21 @@ class Ingest:
 
     @cached_property
     def rejected(self) -> DataFrame:
-        """Rejected deliveries with their defect counts, computed once.
+        """Rejected deliveries with their defect counts.
 
-        The verdicts are one row per rejected delivery, so they are brought
-        to the driver and reused by landing, quarantine and the summary
-        instead of re-running the validation pass for each.
+        Written once, so that landing, quarantine and the summary share one validation
+        pass, and Spark knows the table's real size when it joins it.
         """
-        rows = delivery_defects(self.typed).collect()
-        return self.extract.sparkSession.createDataFrame(rows, DEFECTS_SCHEMA)
-
-    @cached_property
-    def rejected_paths(self) -> list[str]:
-        return [r.path for r in self.rejected.select("path").collect()]
+        return write_to_scratch(delivery_defects(self.typed), "rejected-deliveries")
 
     @cached_property
     def landing(self) -> DataFrame:
-        return landing_rows(self.typed, self.rejected_paths)
+        return landing_rows(self.typed, self.rejected)
 
     def quarantined_lines(self) -> DataFrame:
         """Raw lines of every rejected delivery, unchanged, with the month folder."""
-        refused = F.broadcast(self.rejected.select(F.col("path").alias("source_path"), "month"))
-        lines = self.extract.where(F.col("source_path").isin(self.rejected_paths))
-        return lines.join(refused, "source_path", "inner").select(
-            "source_path", "month", *VALUE_COLUMNS)
+        refused = self.rejected.select(F.col("path").alias("source_path"), "month")
+        return self.extract.join(refused, "source_path").select("source_path", "month", *VALUE_COLUMNS)
 
     def delivery_load_summary(self) -> DataFrame:
         """Per selected delivery: lines, lines without user id, accepted, loaded."""

@@ -3,7 +3,7 @@
 Layout under a warehouse root folder (any Hadoop file system path):
 
 * ``landing/extract/record_month=...``      typed lines, one partition per month
-* ``quarantine/month=.../delivery=...``      raw lines of rejected deliveries
+* ``quarantine/month=.../feed=.../delivery=...``  raw lines of deliveries its last run rejected
 * ``lookup/{plan,device}/as_of=<run>``       lookup state after each run
 * ``staged/{customer,subscription,usage}``   the run's month (replaced each run)
 * ``history/{customer,subscription}/as_of=<run>``  history after each run
@@ -17,7 +17,8 @@ the previous completed run's folder, so a run never overwrites what it reads,
 a stopped run can simply be started again from its first step, and repeating
 the latest run date recomputes the same tables and keys.  Run dates must
 ascend: a date before the latest completed one, or another day of its month,
-is refused.  Every write is preceded by a validation gate.
+is refused.  Every write is preceded by a validation gate.  A table that an earlier
+run must have written and that is gone stops the load; it never counts as empty.
 """
 
 from __future__ import annotations
@@ -55,6 +56,10 @@ class RunRefused(Exception):
     """A run date that may not be loaded now."""
 
 
+class WarehouseDamaged(Exception):
+    """A stored table that earlier runs wrote is missing."""
+
+
 class WarehouseStore:
     """Paths and reads of a stored warehouse."""
 
@@ -72,10 +77,28 @@ class WarehouseStore:
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
+    def exists(self, *parts: str) -> bool:
+        """Whether a folder of the warehouse exists, in any store that Hadoop reaches."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(*parts))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+    def open(self) -> None:
+        """Begin the run log before the first table; raise when only the log is missing."""
+        if self.exists("runs"):
+            return
+        found = [t for t in ("landing", "lookup", "history", "mart") if self.exists(t)]
+        if found:
+            raise WarehouseDamaged(f"{self.root} holds {', '.join(found)} but no run log")
+        self.spark.createDataFrame([], "item string, added bigint").write.parquet(self.path("runs"))
+
     def version(self, schema: StructType, table: str, run: dt.date | None) -> DataFrame:
+        """The table as the completed ``run`` left it; empty before the first run."""
         if run is None:
             return self.spark.createDataFrame([], schema)
-        return self.read(schema, table, f"as_of={run.isoformat()}")
+        part = f"as_of={run.isoformat()}"
+        if not self.exists(table, part, "_SUCCESS"):
+            raise WarehouseDamaged(f"{self.path(table, part)} is missing or incomplete")
+        return self.read(schema, table, part)
 
     def write_version(self, df: DataFrame, table: str, run: dt.date) -> DataFrame:
         path = self.path(table, f"as_of={run.isoformat()}")
@@ -94,7 +117,7 @@ class WarehouseStore:
 
     def completed_runs(self) -> list[dt.date]:
         log = self.read(RUN_LOG_SCHEMA, "runs")
-        return sorted(r[0] for r in log.select("run_date").distinct().collect())
+        return sorted(r[0] for r in log.select("run_date").distinct().collect() if r[0])
 
 
 def concurrently(steps: dict[str, Callable[[], object]]) -> dict[str, object]:
@@ -141,24 +164,25 @@ def run_month(spark: SparkSession, store: WarehouseStore, extract: DataFrame,
 
     ``stop_after`` (a step name) ends the run early, as an interrupted run would.
     """
+    store.open()
     prev = check_run_order(store.completed_runs(), run_date)
     month = run_date.replace(day=1)
     added: dict[str, int] = {}
 
     # ingest ------------------------------------------------------------------
     ing = Ingest(extract, listing, month=month)
-    refused_paths = ing.rejected_paths
-    if refused_paths:
-        raw = ing.extract.where(F.col("source_path").isin(refused_paths))
-        (raw.withColumn("delivery", F.regexp_extract("source_path", r"([^/]+)$", 1))
-         .write.mode("overwrite").partitionBy("delivery")
-         .parquet(store.path("quarantine", f"month={month.isoformat()}")))
-    batch = ing.landing.select(*LANDING_COLUMNS).where(F.col("record_date") == F.lit(run_date))
+    # Replaced whole on every run, so that repaired deliveries leave it.
+    (ing.quarantined_lines().drop("month")
+     .withColumn("feed", F.regexp_extract("source_path", r"([^/]*)/[^/]+$", 1))
+     .withColumn("delivery", F.regexp_extract("source_path", r"([^/]+)$", 1))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("feed", "delivery")
+     .parquet(store.path("quarantine", f"month={month.isoformat()}")))
+    batch = ing.landing.withColumn("record_date", F.lit(run_date)).select(*LANDING_COLUMNS)
     gate(batch, "landing", ["user_id", "record_date"], ["user_id", "record_date"])
     store.replace_month(batch, "landing/extract", month)
     landing = store.read(schemas.LANDING, "landing/extract", f"record_month={month.isoformat()}")
     counts = {"landing": landing}
-    added["rejected_deliveries"] = len(refused_paths)
+    added["rejected_deliveries"] = ing.rejected.count()
     if stop_after == "ingest":
         return added
 
@@ -239,10 +263,9 @@ def run_month(spark: SparkSession, store: WarehouseStore, extract: DataFrame,
     def publish_facts() -> DataFrame | None:
         facts = conformed["usage"]
         fact_key = ["customer_id", "last_payment_date_key", "record_date_key"]
-        published = store.read(schemas.CONFORMED_USAGE, "mart/usage").where(
-            F.col("record_date") != F.lit(run_date))
         gate_required(facts, "mart usage", list(C.USAGE_COLUMNS))
-        if refused_runs(facts, fact_key, published=published):
+        # The key holds the record date, and the run replaces its whole month.
+        if refused_runs(facts, fact_key):
             return None
         store.replace_month(facts, "mart/usage", month)
         return facts
@@ -288,5 +311,5 @@ def monthly_load_over_folder(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_load(spark, root, read_extract(spark, folder), read_drop_files(spark, folder))
 
 
-__all__ = ["BatchRefused", "RunRefused", "WarehouseStore", "monthly_load",
+__all__ = ["BatchRefused", "RunRefused", "WarehouseDamaged", "WarehouseStore", "monthly_load",
            "monthly_load_over_folder", "run_month", "check_run_order"]

@@ -87,10 +87,8 @@ def label_case_variants(landing: DataFrame) -> DataFrame:
 def _previous_version(history: DataFrame, cols: list[str]) -> DataFrame:
     """Versions with the customer's previous version (by valid_from) beside them."""
     w = Window.partitionBy("customer_id").orderBy("valid_from", "record_date")
-    first_run = F.min("record_date").over(Window.partitionBy("customer_id"))
     return history.select(
         "customer_id", "record_date", "valid_from", *cols,
-        (F.col("record_date") == first_run).alias("_is_first"),
         *[F.lag(c).over(w).alias(f"prev_{c}") for c in cols],
         F.lag("record_date").over(w).alias("prev_record_date"))
 
@@ -99,7 +97,7 @@ def subscription_transitions(subscription_history: DataFrame) -> DataFrame:
     """Plan, device and billing-period changes per month, from old value to new."""
     attrs = ["subscription_type", "device", "plan_duration"]
     versions = _previous_version(subscription_history, attrs).where(
-        ~F.col("_is_first") & F.col("prev_record_date").isNotNull())
+        F.col("prev_record_date").isNotNull())
     moves = F.explode(F.array(*[
         F.when(~F.col(a).eqNullSafe(F.col(f"prev_{a}")),
                F.struct(F.lit(a).alias("attribute"), F.col(f"prev_{a}").alias("from_value"),
@@ -113,7 +111,7 @@ def subscription_transitions(subscription_history: DataFrame) -> DataFrame:
 def country_moves(customer_history: DataFrame) -> DataFrame:
     """Customers whose country changed between consecutive versions, by origin and destination."""
     versions = _previous_version(customer_history, ["country"]).where(
-        ~F.col("_is_first") & F.col("prev_record_date").isNotNull()
+        F.col("prev_record_date").isNotNull()
         & ~F.col("country").eqNullSafe(F.col("prev_country")))
     return (versions.groupBy(F.col("prev_country").alias("from_country"),
                              F.col("country").alias("to_country"))
@@ -125,7 +123,7 @@ def birth_year_only_changes(customer_history: DataFrame) -> DataFrame:
     """Versions opened only because the derived birth year moved."""
     cols = ["country", "gender", "join_date", "birth_year"]
     v = _previous_version(customer_history, cols).where(
-        ~F.col("_is_first") & F.col("prev_record_date").isNotNull())
+        F.col("prev_record_date").isNotNull())
     same = reduce(lambda a, b: a & b,
                   [F.col(c).eqNullSafe(F.col(f"prev_{c}")) for c in ["country", "gender", "join_date"]])
     return v.where(same & ~F.col("birth_year").eqNullSafe(F.col("prev_birth_year"))).select(

@@ -35,13 +35,12 @@ def test_conform_needs_no_join(spark, data_dir):
 def test_computed_keys_equal_the_calendar_join(spark):
     import datetime as dt
 
-    from monthstar.operators.conform import (CalendarRange, attach_date_key, build_calendar,
-                                             calendar_for_join, join_date_key)
+    from monthstar.operators.conform import CalendarRange, attach_date_key, build_calendar
     days = [(dt.date(1900, 1, 1),), (dt.date(2019, 12, 31),), (dt.date(2020, 1, 1),),
             (dt.date(2024, 2, 29),), (dt.date(2030, 12, 31),), (dt.date(2031, 1, 1),), (None,)]
     df = spark.createDataFrame(days, "d date")
-    cal = calendar_for_join(build_calendar(spark), 4018)
-    joined = sorted(tuple(r) for r in join_date_key(df, cal, "d", "k").collect())
+    calendar = build_calendar(spark).selectExpr("date AS d", "date_key AS k")
+    joined = sorted(tuple(r) for r in df.join(calendar, "d").collect())
     computed = sorted(tuple(r) for r in attach_date_key(df, CalendarRange(), "d", "k").collect())
     assert joined == computed == [(dt.date(2020, 1, 1), 20200101), (dt.date(2024, 2, 29), 20240229),
                                   (dt.date(2030, 12, 31), 20301231)]
