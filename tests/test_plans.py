@@ -27,9 +27,11 @@ def test_profile_scan_prunes_to_value_columns(spark, data_dir):
     assert "size_bytes" not in plan.split("ReadSchema")[-1].split("\n")[0]
 
 
-def test_conform_needs_no_join(spark, data_dir):
+def test_conform_joins_no_calendar(spark, data_dir):
+    """The one join left takes out the lines of rejected deliveries."""
     plan = _plan(queries.conform_usage(spark, str(data_dir / "sf0.001")))
-    assert "Join" not in plan
+    joins = [line for line in plan.splitlines() if "Join" in line and "[" in line]
+    assert len(set(joins)) <= 2 and all("source_path" in line and "LeftAnti" in line for line in joins)
 
 
 def test_computed_keys_equal_the_calendar_join(spark):
