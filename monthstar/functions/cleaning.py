@@ -67,7 +67,10 @@ def parse_money(c: Column) -> Column:
 def parse_day_month_year(c: Column) -> Column:
     """``d.M.yyyy`` text with optional zero padding; impossible days give null."""
     t = F.trim(c)
-    return F.when(t.rlike(_DATE_PATTERN), F.try_to_date(t, "d.M.yyyy"))
+    year_first = F.concat_ws("-", F.substring_index(t, ".", -1),
+                             F.substring_index(F.substring_index(t, ".", 2), ".", -1),
+                             F.substring_index(t, ".", 1))
+    return F.when(t.rlike(_DATE_PATTERN), year_first.try_cast("date"))
 
 
 def typed_value(name: str, c: Column) -> Column:

@@ -65,8 +65,8 @@ def refused_runs(rows: DataFrame, key_cols: list[str], run_col: str = "record_da
     return sorted(refused)
 
 
-def publish_all(conformed: DataFrame, key: str = "customer_id",
-                run_col: str = "record_date") -> DataFrame:
+def publish_all(conformed: DataFrame, key: str = "customer_id", run_col: str = "record_date",
+                refused: list[dt.date] | None = None) -> DataFrame:
     """The mart dimension after publishing every run's conformed rows in order.
 
     Take a customer's accepted rows in run order.  A row closes the version
@@ -77,8 +77,12 @@ def publish_all(conformed: DataFrame, key: str = "customer_id",
     none comes, the customer's last row's ``valid_from`` minus one day.  Rows
     that are not running maxima, and a customer's last row, stay open.  One
     window per customer computes this; no row is paired with another.
+
+    ``refused`` names the refused runs when the caller knows them; without it
+    they are found by a pass over all of ``conformed``.
     """
-    refused = refused_runs(conformed, [key, "valid_from"], run_col)
+    if refused is None:
+        refused = refused_runs(conformed, [key, "valid_from"], run_col)
     rows = conformed.where(~F.col(run_col).isin(refused)) if refused else conformed
     order = Window.partitionBy(key).orderBy(run_col)
     before = order.rowsBetween(Window.unboundedPreceding, -1)

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthstar.functions.cleaning import (LABEL_WIDTHS, TYPED_COLUMNS,
@@ -48,52 +48,51 @@ def delivery_lines(extract: DataFrame, chosen: DataFrame) -> DataFrame:
     return extract.join(sel, "source_path", "inner")
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
-    """Keyed lines with typed values and per-line defect flags.
+def typed_lines(lines: DataFrame, keyed: bool = True) -> DataFrame:
+    """Keyed lines (or, if asked, those without a user id) with typed values and defect flags.
 
     Input: raw lines with null tokens already applied.  Output columns:
     ``source_path, month, feed, run_date``, the fourteen typed values,
     ``bad_value`` and ``over_width``.
     """
-    keyed = lines.where(F.col("user_id").isNotNull())
+    has_id = F.col("user_id").isNotNull()
+    rows = lines.where(has_id if keyed else ~has_id)
     meta = ["source_path", "month", "feed", "run_date"]
     # Type each cell once; the defect flags then compare typed and raw columns,
     # so no parsing expression is evaluated twice.
-    typed = keyed.select(*meta, *[typed_value(c, F.col(c)).alias(c) for c in VALUE_COLUMNS],
+    typed = rows.select(*meta, *[typed_value(c, F.col(c)).alias(c) for c in VALUE_COLUMNS],
                          *[F.col(c).alias(f"_raw_{c}") for c in TYPED_COLUMNS])
     bad = _any([F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull() for c in TYPED_COLUMNS])
     wide = _any([over_width(c, F.col(c)) for c in LABEL_WIDTHS])
     return typed.select(*meta, *VALUE_COLUMNS, bad.alias("bad_value"), wide.alias("over_width"))
 
 
-def delivery_defects(typed: DataFrame) -> DataFrame:
-    """Per delivery: lines with bad values, over-wide labels and repeated user ids.
+def delivery_checks(typed: DataFrame) -> DataFrame:
+    """What validation found in each delivery, in one pass over its typed lines.
 
-    ``duplicate_user_ids`` counts distinct typed user ids of the delivery that
-    occur on more than one line among the month's selected deliveries (a
-    verbatim repeat counts).  Lines whose user id cannot be typed only count as
-    bad values.  Only deliveries with a defect are returned.
+    ``bad_value_rows`` and ``over_width_rows`` count lines.  ``duplicate_user_ids``
+    counts distinct typed user ids of the delivery that occur on more than one line
+    among the month's selected deliveries (a verbatim repeat counts).  Lines whose user
+    id cannot be typed only count as bad values.  ``early_rows`` counts lines with a join
+    date after the run date, which are no defect.
 
-    Defect flags aggregate per delivery map-side (a handful of rows leave
-    each task).  Repeats are found by counting lines per (month, user id),
-    again with partial aggregation, so a user id on many lines never gathers
-    its lines in one task; only the repeated ids (normally few) are joined
-    back to name their deliveries, a join Spark broadcasts when they are small.
+    Lines are first counted per user id and delivery, with partial aggregation, so a user
+    id on many lines never gathers them in one task, and no text is typed twice.
     """
-    flags = (typed.groupBy("source_path", "month")
-             .agg(F.count_if("bad_value").cast("bigint").alias("bad_value_rows"),
-                  F.count_if("over_width").cast("bigint").alias("over_width_rows")))
-    keyed = typed.where(F.col("user_id").isNotNull()).select("source_path", "month", "user_id")
-    repeated = (keyed.groupBy("month", "user_id").agg(F.count("*").alias("n"))
-                .where("n > 1").select("month", "user_id"))
-    dups = (keyed.join(repeated, ["month", "user_id"], "left_semi")
-            .groupBy("source_path", "month")
-            .agg(F.countDistinct("user_id").cast("bigint").alias("duplicate_user_ids")))
-    both = flags.join(dups, ["source_path", "month"], "left")
-    return (both.select(F.col("source_path").alias("path"), "month", "bad_value_rows",
-                        "over_width_rows",
-                        F.coalesce("duplicate_user_ids", F.lit(0)).cast("bigint")
-                        .alias("duplicate_user_ids"))
+    per_id = typed.groupBy("month", "user_id", "source_path").agg(
+        F.count("*").alias("lines"), F.count_if("bad_value").alias("bad"),
+        F.count_if("over_width").alias("wide"),
+        F.count_if(F.col("join_date") > F.col("run_date")).alias("early"))
+    in_month = F.sum("lines").over(Window.partitionBy("month", "user_id"))
+    return (per_id.withColumn("repeated", F.col("user_id").isNotNull() & (in_month > 1))
+            .groupBy(F.col("source_path").alias("path"), "month")
+            .agg(F.sum("bad").alias("bad_value_rows"), F.sum("wide").alias("over_width_rows"),
+                 F.count_if("repeated").alias("duplicate_user_ids"), F.sum("early").alias("early_rows")))
+
+
+def delivery_defects(checks: DataFrame) -> DataFrame:
+    """The deliveries of ``delivery_checks`` that must be rejected, with their defect counts."""
+    return (checks.drop("early_rows")
             .where("bad_value_rows > 0 OR over_width_rows > 0 OR duplicate_user_ids > 0"))
 
 
@@ -125,22 +124,30 @@ class Ingest:
 
     @cached_property
     def typed(self) -> DataFrame:
-        """Typed lines with defect flags, written once to the checkpoint folder.
+        """Typed lines with defect flags.
 
-        Typing is the costly part of the load (pattern checks and date parsing
-        on every text cell); writing its result lets the validation pass and
-        the landing rows read typed columns instead of parsing text twice.
+        Never stored: validation aggregates over them in one pass, and whatever reads
+        the landing rows afterwards types only the columns it uses.
         """
-        return write_to_scratch(typed_lines(self.lines), "typed-lines")
+        return typed_lines(self.lines)
 
     @cached_property
-    def rejected(self) -> DataFrame:
-        """Rejected deliveries with their defect counts.
+    def checks(self) -> DataFrame:
+        """Validation results of every selected delivery with lines.
 
-        Written once, so that landing, quarantine and the summary share one validation
-        pass, and Spark knows the table's real size when it joins it.
+        Written once (a row per delivery), so that landing, quarantine and the summary share
+        one validation pass, and Spark knows the table's real size when it joins it.
         """
-        return write_to_scratch(delivery_defects(self.typed), "rejected-deliveries")
+        return write_to_scratch(delivery_checks(self.typed), "delivery-checks")
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        """Rejected deliveries with their defect counts."""
+        return delivery_defects(self.checks)
+
+    def has_early_rows(self) -> bool:
+        """Whether an accepted delivery holds a join date after its run date."""
+        return not self.checks.where("early_rows > 0").join(self.rejected, "path", "left_anti").isEmpty()
 
     @cached_property
     def landing(self) -> DataFrame:

@@ -13,10 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthstar.plans import quality, reports, runs
+from monthstar.plans import quality, reports, retention, runs
 from monthstar.schemas import LANDING
 from monthstar.plans.catalog import check_extract_columns, declare_tables
-from monthstar.plans.ingest import LANDING_COLUMNS
+from monthstar.plans.ingest import LANDING_COLUMNS, typed_lines
 from monthstar.plans.warehouse import Warehouse
 from monthstar.session import new_scratch_folder
 from monthstar.sources import drop_area, jdbc
@@ -187,7 +187,7 @@ def conform_usage(spark: SparkSession, folder: str) -> DataFrame:
 def calendar_dropped_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows each run's conform step kept and dropped for dates outside the calendar."""
     wh = _wh(spark, folder)
-    return runs.calendar_dropped_rows(wh.run_dates, wh.customer_versions,
+    return runs.calendar_dropped_rows(wh.scheduled_runs, wh.customer_versions,
                                       wh.subscription_versions, wh.staged_usage)
 
 
@@ -399,3 +399,29 @@ def churned_customers_by_plan(spark: SparkSession, folder: str) -> DataFrame:
 def plan_price_points(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue values per plan label and month with the lines paying each."""
     return reports.plan_price_points(_wh(spark, folder).landing)
+
+
+# retention and revenue --------------------------------------------------------
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and revenue left of each month's newcomers, in every later month."""
+    return retention.cohort_retention(_wh(spark, folder).landing)
+
+
+def customer_tenure_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """How long current customers of each country have stayed."""
+    wh = _wh(spark, folder)
+    return retention.customer_tenure_by_country(wh.current_customer, wh.landing)
+
+
+def revenue_movement_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change in revenue by its causes."""
+    return retention.revenue_movement_by_month(_wh(spark, folder).staged_usage)
+
+
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the revenue of each run's delivered lines ended up."""
+    wh = _wh(spark, folder)
+    return retention.revenue_reconciliation(
+        wh.scheduled_runs, wh.ingest.typed, typed_lines(wh.ingest.lines, keyed=False), wh.rejected,
+        wh.mart_customer, wh.calendar_range)

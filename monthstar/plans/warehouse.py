@@ -5,8 +5,9 @@ running each month in order (``monthstar.plans.monthly_load``), expressed as
 one DataFrame plan per table.  Layers are built lazily and memoised, so a
 report only pays for the layers it reads.
 
-Scale notes: the extract is scanned with column pruning and its selected
-lines are typed once and written; the layers shuffle on ``customer_id``
+Scale notes: one pass over the selected lines finds the rejected deliveries and
+stores nothing else; each table then types only the extract columns it needs.  The
+layers shuffle on ``customer_id``
 (history, publish) or aggregate with map-side partial aggregation (defects,
 lookups, reports); calendar keys are computed from the date (no join) and
 lookups join with a run-time size check.  The keyed histories go through
@@ -15,6 +16,8 @@ lookups join with a run-time size check.  The keyed histories go through
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +26,12 @@ from pyspark.sql import functions as F
 from monthstar.functions.dates import (CALENDAR_END, CALENDAR_START, OPEN_END)
 from monthstar.operators import conform as C
 from monthstar.operators.lookups import build_lookup
-from monthstar.operators.publish import publish_all
-from monthstar.operators.scd2 import (CUSTOMER, SUBSCRIPTION, history_from_batches,
+from monthstar.operators.publish import publish_all, refused_runs
+from monthstar.operators.scd2 import (CUSTOMER, SUBSCRIPTION, HistorySpec, history_from_batches,
                                       versions_from_batches)
 from monthstar.plans import staging
 from monthstar.plans.ingest import Ingest
+from monthstar.session import write_to_scratch
 from monthstar.sources.tables import read_drop_files, read_extract
 
 
@@ -54,7 +58,7 @@ class Warehouse:
 
     @property
     def landing(self) -> DataFrame:
-        """Typed landing rows (read from the typed lines written by the ingest)."""
+        """Typed landing rows of the accepted deliveries."""
         return self.ingest.landing
 
     @property
@@ -66,6 +70,13 @@ class Warehouse:
         """One row per run: the run date of each month that has a selected delivery."""
         return self.ingest.chosen.select("run_date").distinct()
 
+    @cached_property
+    def scheduled_runs(self) -> DataFrame:
+        """The run date of every month in the years that the drop area covers, loaded or not."""
+        years = self.ingest.chosen.select(F.year("month").alias("year")).distinct()
+        return years.select(F.explode(F.expr(
+            "sequence(make_date(year, 1, 28), make_date(year, 12, 28), interval 1 month)")).alias("run_date"))
+
     # lookups -------------------------------------------------------------
     @cached_property
     def calendar(self) -> DataFrame:
@@ -116,10 +127,12 @@ class Warehouse:
         return history_from_batches(self.staged_subscription, SUBSCRIPTION)
 
     # conformed -----------------------------------------------------------
+    def _conform_customer(self, versions: DataFrame) -> DataFrame:
+        return C.conform_versions(versions, self.calendar_range, C.CUSTOMER_COLUMNS)
+
     @cached_property
     def conformed_customer(self) -> DataFrame:
-        return C.conform_versions(self.customer_versions, self.calendar_range,
-                                  C.CUSTOMER_COLUMNS)
+        return self._conform_customer(self.customer_versions)
 
     @cached_property
     def conformed_subscription(self) -> DataFrame:
@@ -132,13 +145,35 @@ class Warehouse:
         return C.conform_usage(self.staged_usage, self.calendar_range)
 
     # mart ----------------------------------------------------------------
+    @cached_property
+    def _early_customers(self) -> DataFrame:
+        """Customers with a join date after the date of the record that states it.
+
+        A version starts on its record date, or on the join date if it is the customer's
+        first.  So only these customers can have two versions that start on one day.
+        """
+        early = self.landing.where("join_date > record_date").select(F.col("user_id").alias("customer_id"))
+        return write_to_scratch(early.distinct(), "early-customers")
+
+    def _refused_runs(self, staged: DataFrame, spec: HistorySpec,
+                      conform: Callable[[DataFrame], DataFrame]) -> list[dt.date]:
+        """Runs that would repeat a mart key, from the few customers who can repeat one."""
+        if not self.ingest.has_early_rows():
+            return []
+        versions = versions_from_batches(staged.join(self._early_customers, "customer_id", "left_semi"), spec)
+        return refused_runs(conform(versions), ["customer_id", "valid_from"])
+
     @cached_property
     def mart_customer(self) -> DataFrame:
-        return publish_all(self.conformed_customer).select(*C.CUSTOMER_COLUMNS)
+        refused = self._refused_runs(self.staged_customer, CUSTOMER, self._conform_customer)
+        return publish_all(self.conformed_customer, refused=refused).select(*C.CUSTOMER_COLUMNS)
 
     @cached_property
     def mart_subscription(self) -> DataFrame:
-        return publish_all(self.conformed_subscription).select(*C.SUBSCRIPTION_COLUMNS)
+        # Lookup keys don't matter for clashes, so they are left out here.
+        plain = lambda versions: C.conform_versions(versions, self.calendar_range, ("customer_id", "valid_from", "record_date"))
+        refused = self._refused_runs(self.staged_subscription, SUBSCRIPTION, plain)
+        return publish_all(self.conformed_subscription, refused=refused).select(*C.SUBSCRIPTION_COLUMNS)
 
     @cached_property
     def mart_usage(self) -> DataFrame:

@@ -29,6 +29,8 @@ def build_session(master: str | None = None, app_name: str = "monthstar",
         # Small inputs split by row group so every core types extract lines;
         # large files split at maxPartitionBytes as usual.
         "spark.sql.files.openCostInBytes": str(1 << 20),
+        # The JVM never compiles methods over 8,000 bytes; typing a whole line makes one.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -15,10 +15,12 @@ def test_reports_stay_in_the_jvm(spark, data_dir):
         assert "PythonUDF" not in plan and "EvalPython" not in plan, name
 
 
-def test_extract_scan_reads_only_needed_columns(spark, data_dir):
-    df = queries.repeated_user_lines(spark, str(data_dir / "sf0.001"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema" in plan
+def test_reports_type_only_the_columns_they_need(spark, data_dir):
+    plan = _plan(queries.top_revenue_country(spark, str(data_dir / "sf0.001")))
+    scans = [line for line in plan.splitlines() if "subscription_extract.parquet" in line]
+    assert scans
+    for unused in ("movies_watched", "series_watched", "active_profiles", "device", "subscription_type"):
+        assert not any(unused in scan for scan in scans), unused
 
 
 def test_profile_scan_prunes_to_value_columns(spark, data_dir):
@@ -28,10 +30,11 @@ def test_profile_scan_prunes_to_value_columns(spark, data_dir):
 
 
 def test_conform_joins_no_calendar(spark, data_dir):
-    """The one join left takes out the lines of rejected deliveries."""
+    """The only joins pick the chosen deliveries and take out the rejected ones."""
     plan = _plan(queries.conform_usage(spark, str(data_dir / "sf0.001")))
     joins = [line for line in plan.splitlines() if "Join" in line and "[" in line]
-    assert len(set(joins)) <= 2 and all("source_path" in line and "LeftAnti" in line for line in joins)
+    assert all("source_path" in line for line in joins)
+    assert sorted(kind for line in set(joins) for kind in ("Inner", "LeftAnti") if kind in line) == ["Inner", "LeftAnti"]
 
 
 def test_computed_keys_equal_the_calendar_join(spark):
