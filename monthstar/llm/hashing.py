@@ -65,7 +65,7 @@ def by_size(texts: list[bytes], most: int = 1 << 20) -> Iterator[tuple[int, int]
     """Slices of consecutive texts of about ``most`` bytes, a longer text alone."""
     first = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > most:
+        if i > first and size + len(text) > most:
             yield first, i
             first, size = i, 0
         size += len(text)

@@ -4,11 +4,21 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from monthstar.llm import repeats
 
 
+def test_runs_of_a_long_text_after_an_empty_one():
+    rng = np.random.default_rng(4)
+    text = rng.integers(97, 123, 2_300_000, dtype=np.uint8).tobytes()
+    text += text[:5000]  # repeats beyond the reach of one piece
+    alone, after = repeats.find_runs([text], 100), repeats.find_runs([b"", text], 100)
+    assert set(after[0]) == {1}
+    assert all((a == b).all() for a, b in zip(alone[1:], after[1:], strict=True))
+
+
 def removed_plainly(rows, length):
     first, result = {}, {}
     for doc, text in sorted(rows):
