@@ -26,8 +26,10 @@ SAMPLE = 30_000
 LIST_SIZE, LISTS = 60, 8_192
 #: Lists that hold a vector at most, and how much farther than the nearest they may be.
 COPIES, COPY_RATIO = 4, 1.1
+#: Candidates that a walk keeps at least; with fewer it often misses the nearest list.
+WALK = 32
 #: Lists that a query reads at most, and how much farther than the nearest they may be.
-PROBES, PROBE_RATIO = 64, 1.5
+PROBES, PROBE_RATIO = 128, 1.5
 #: Vectors and queries that one task compares at a time.
 BLOCK = 4_096
 
@@ -97,7 +99,7 @@ def _file_under(graph: CentroidGraph, most: int, ratio: float):
         for whole in batches:
             for first in range(0, whole.num_rows, 512):
                 batch = whole.slice(first, 512)
-                lists, distances = graph.search(_units(batch.column("vector")), most)
+                lists, distances = (found[:, :most] for found in graph.search(_units(batch.column("vector")), max(most, WALK)))
                 fits = distances <= distances[:, :1] * ratio + 1e-9
                 fits[:, 1:] &= lists[:, 1:] != lists[:, :1]
                 row, place = np.nonzero(fits)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from monthstar.llm import neighbours
@@ -40,6 +41,31 @@ def test_recall_and_scores(spark, monkeypatch):
     assert [i for _, i, _ in sorted(found[4000])] == [7, 4001, 4002, 4003, 4004]
 
 
+def test_recall_without_clusters():
+    """Evenly spread vectors, with several times more lists than a query reads."""
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(30_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = neighbours.CentroidGraph(neighbours.train_centroids(vectors))
+    queries = np.arange(0, 30_000, 300)
+    scores = vectors[queries] @ vectors.T
+    scores[np.arange(100), queries] = -1
+    best = np.argsort(-scores, axis=1)[:, :5]
+
+    def lists(ids, *limits):
+        rows = pa.RecordBatch.from_pydict({"vec_id": ids, "vector": vectors[ids].tolist()})
+        found = {i: set() for i in ids.tolist()}
+        for part in neighbours._file_under(graph, *limits)([rows]):
+            for i, number in zip(part.column("vec_id").to_pylist(), part.column("list").to_pylist()):
+                found[i].add(number)
+        return found
+
+    filed = lists(np.unique(best), neighbours.COPIES, neighbours.COPY_RATIO)
+    read = lists(queries, neighbours.PROBES, neighbours.PROBE_RATIO)
+    met = [bool(filed[i] & read[q]) for q, near in zip(queries.tolist(), best.tolist()) for i in near]
+    assert np.mean(met) >= 0.95
+
+
 def test_odd_vectors_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1, 0]), (1, [1, 1]), (2, [0, 0]), (3, None), (4, [1, None]), (5, [nan, 1]), (6, [inf, 1]), (7, [1, 2, 3]),
