@@ -114,8 +114,8 @@ def _compare(k: int):
         found = []
         if len(queries) and len(vectors):
             ids = vectors["vec_id"].to_numpy()
-            order = np.argsort(ids, kind="stable")
-            ids, own = ids[order], np.stack(vectors["vector"].to_numpy())[order]
+            ids, order = np.unique(ids, return_index=True)  # all rows of an id that share a list are in one block
+            own = np.stack(vectors["vector"].to_numpy())[order]
             lengths = np.sqrt((own * own).sum(axis=1))
             for query, vector in zip(queries["vec_id"], queries["vector"]):
                 # Summed row by row, so that equal vectors get equal scores.
@@ -159,7 +159,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, vec_id:
     right = filed.join(sizes, "list").withColumn("vector_block", own("vector_blocks")).withColumn("query_block", every("query_blocks"))
     found = (left.select(*key, "vec_id", "vector").groupBy(*key).cogroup(right.select(*key, "vec_id", "vector").groupBy(*key))
              .applyInPandas(_compare(k), "query_id long, vec_id long, score double"))
-    ranked = found.distinct().withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
+    ranked = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -66,6 +66,12 @@ def test_recall_without_clusters():
     assert np.mean(met) >= 0.95
 
 
+def test_repeated_rows_take_one_place(spark):
+    rows = [(i, [10, i]) for i in range(8)] + [(1, [10, 1])] * 6
+    found = neighbours.nearest_neighbours(table(spark, rows), F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5]
+
+
 def test_odd_vectors_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1, 0]), (1, [1, 1]), (2, [0, 0]), (3, None), (4, [1, None]), (5, [nan, 1]), (6, [inf, 1]), (7, [1, 2, 3]),
