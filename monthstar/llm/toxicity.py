@@ -1,19 +1,24 @@
 """Toxicity scores by the nearest labelled examples.
 
-Terms that labelled toxic documents hold far more often than clean ones span the space.
-Documents are compared there by TF-IDF cosine, with document frequencies of the whole
-corpus.  Each task searches a block-max inverted index of the examples: postings come in
-blocks with the largest weight noted, and blocks that can't reach the nearest found so
-far are skipped, so the neighbours are exact.  Neighbours vote with their similarity.
+Documents are compared by the cosine of their TF-IDF vectors over all words of the
+examples, with document frequencies of the whole corpus.  Each word also counts by how much
+it tells toxic examples from clean ones, so that a few insults outweigh a long text about
+the same subject.  The nearest examples are exact.  They vote by how similar they are,
+compared with the nearest one.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +26,8 @@ from monthstar.session import write_to_scratch
 
 #: Labelled rows of each class that serve as examples, at most; those with the least hash.
 EXAMPLES = 10_000
-#: Terms that span the space, at most; those that tell the classes apart best.
-TERMS = 4_000
 NEIGHBOURS = 15
-#: Similarity of a neighbour that votes for the general share of toxic documents.
+#: Votes for the general share of toxic documents; the nearest example has one.
 PRIOR_VOTE = 1.0
 
 _MARKS = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -48,117 +51,134 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "n": pa.array(found.values(), pa.int64())})
 
 
-def telling_terms(examples: DataFrame) -> list[bytes]:
-    """Words that mark toxic examples, by a likelihood-ratio test over all words at once."""
+def word_gains(examples: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
+    """Number of each word of the examples, and how much it tells the classes apart.
+
+    The gain is the log-likelihood ratio between a share of toxic examples of the word's own
+    and the general one.
+    """
     sizes = {r.toxic: r["count"] for r in examples.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
-        return []
-    counts = write_to_scratch(
-        examples.select("text", "toxic").mapInArrow(_class_counts, "term binary, toxic int, n long")
-        .groupBy("term").agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("a"),
-                             F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("b")), "term-counts")
-    total = F.col("a") + F.col("b")
-    part = lambda n, share: F.when(n > 0, n * F.log(n / (total * share))).otherwise(0.0)
-    gain = part(F.col("a"), toxic / (toxic + clean)) + part(F.col("b"), clean / (toxic + clean))
-    # Chance finds among all words stay below one in a hundred.
-    found = (counts.where(F.col("a") * clean > 3 * F.col("b") * toxic)
-             .where(gain >= float(np.log(100 * max(counts.count(), 1))))
-             .orderBy(gain.desc(), "term").limit(TERMS))
-    return sorted(bytes(r.term) for r in found.select("term").collect())
-
-
-def _term_counts(terms: list[bytes]):
+        return {}, np.empty(0)
+    counts = (examples.select("text", "toxic").mapInArrow(_class_counts, "term binary, toxic int, n long")
+              .groupBy("term").agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("a"),
+                                   F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("b")).toArrow())
+    a, b = (counts.column(c).to_numpy().astype(float) for c in "ab")
+    part = lambda n, share: n * np.log(np.maximum(n, 1) / ((a + b) * share))
+    gains = part(a, toxic / (toxic + clean)) + part(b, clean / (toxic + clean))
+    terms = counts.column("term").to_pylist()
+    order = sorted(range(len(terms)), key=terms.__getitem__)
+    return {terms[i]: n for n, i in enumerate(order)}, np.maximum(gains[order], 0)
+
+
+def _term_counts(places: Broadcast):
     schema = pa.schema([("doc_id", pa.int64()), ("terms", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))])
-    place = {term: i for i, term in enumerate(terms)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = places.value
         for batch in batches:
-            found, counts = [], []
+            found, counts = [np.empty(0, np.int32)], [np.empty(0, np.int32)]
             for text in batch.column("text"):
-                words = words_of(text.as_py())
-                own = sorted(place.keys() & set(words))
-                found.append([place[t] for t in own])
-                counts.append([words.count(t) for t in own] if len(own) < 20 else list(map(Counter(words).get, own)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, schema.field(1).type),
-                                              pa.array(counts, schema.field(2).type)], schema=schema)
+                own = np.array(list(map(place.get, words_of(text.as_py()), repeat(-1))), dtype=np.int32)
+                terms, n = np.unique(own[own >= 0], return_counts=True)
+                found.append(terms)
+                counts.append(n.astype(np.int32))
+            ends = pa.array(np.cumsum([len(f) for f in found]), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *(pa.ListArray.from_arrays(ends, np.concatenate(c)) for c in (found, counts))], schema=schema)
     return run
 
 
-def unit_vector(terms: list[int], counts: list[int], idf: np.ndarray) -> np.ndarray:
-    """TF-IDF weights of length 1; frequencies count by their logarithm."""
-    weights = (1 + np.log(np.array(counts, dtype=float))) * idf[terms]
-    return weights / np.sqrt((weights ** 2).sum())
-
-
-class BlockMaxIndex:
-    """Exact nearest neighbours by cosine among sparse unit vectors."""
-
-    BLOCK = 64
-
-    def __init__(self, vectors: list[tuple[list[int], np.ndarray]], n_terms: int) -> None:
-        # Alike vectors in one block make its bounds tight.
-        self.order = sorted(range(len(vectors)), key=lambda i: (vectors[i][0][int(vectors[i][1].argmax())], len(vectors[i][0]), i))
-        postings: list[list[tuple[int, float]]] = [[] for _ in range(n_terms)]
-        for place, i in enumerate(self.order):
-            for term, weight in zip(*vectors[i]):
-                postings[term].append((place, weight))
-        self.n_blocks = -(-len(vectors) // self.BLOCK)
-        self._postings = []
-        for found in postings:
-            places = np.array([p for p, _ in found], dtype=np.int64)
-            weights = np.array([w for _, w in found])
-            blocks, starts = np.unique(places // self.BLOCK, return_index=True)
-            most = np.maximum.reduceat(weights, starts) if len(starts) else weights
-            self._postings.append((places % self.BLOCK, weights, blocks, np.append(starts, len(places)), most))
-
-    def nearest(self, terms: list[int], weights: np.ndarray, k: int) -> list[tuple[float, int]]:
-        """Up to ``k`` vectors that share a term: similarity and number, ties to the smaller number."""
-        bound = np.zeros(self.n_blocks)
-        for term, weight in zip(terms, weights):
-            _, _, blocks, _, most = self._postings[term]
-            bound[blocks] += weight * most
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(best) == k and bound[block] < -best[-1][0] - 1e-12:
-                break
-            scores = np.zeros(self.BLOCK)
-            for term, weight in zip(terms, weights):
-                places, own, blocks, starts, _ = self._postings[term]
-                at = np.searchsorted(blocks, block)
-                if at < len(blocks) and blocks[at] == block:
-                    part = slice(starts[at], starts[at + 1])
-                    scores[places[part]] += weight * own[part]
-            found = np.flatnonzero(scores)
-            best += [(-round(float(scores[i]), 12), self.order[block * self.BLOCK + i]) for i in found]
-            best = sorted(best)[:k]
-        return [(-score, i) for score, i in best]
-
-
-def _vote(index: BlockMaxIndex | None, examples: list[tuple[int, int]], votes: tuple[float, float], idf: np.ndarray,
-          prior: float):
+def unit_vector(terms: np.ndarray, counts: np.ndarray, worth: np.ndarray) -> np.ndarray:
+    """Weights of length 1; frequencies count by their logarithm."""
+    weights = (1 + np.log(counts)) * worth[terms]
+    return weights / max(np.sqrt((weights ** 2).sum()), 1e-300)
+
+
+class ExampleIndex:
+    """Exact nearest neighbours by cosine among sparse unit vectors.
+
+    Terms that many vectors hold are columns of a dense matrix, all others have postings.
+    """
+
+    #: A term is common if one vector in so many holds it; dense columns at most.
+    SHARE, COLUMNS = 16, 1_024
+
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int) -> None:
+        self.size = len(vectors)
+        terms = np.concatenate([np.asarray(t, dtype=np.int64) for t, _ in vectors])
+        weights = np.concatenate([w for _, w in vectors])
+        places = np.repeat(np.arange(self.size), [len(t) for t, _ in vectors])
+        holding = np.bincount(terms, minlength=n_terms)
+        common = np.argsort(-holding, kind="stable")[:self.COLUMNS]
+        common = common[holding[common] * self.SHARE > self.size]
+        self._column = np.full(n_terms, -1)
+        self._column[common] = np.arange(len(common))
+        dense = self._column[terms] >= 0
+        self._dense = np.zeros((len(common), self.size))
+        self._dense[self._column[terms[dense]], places[dense]] = weights[dense]
+        order = np.flatnonzero(~dense)[np.argsort(terms[~dense], kind="stable")]
+        self._places, self._weights = places[order], weights[order]
+        self._starts = np.searchsorted(terms[order], np.arange(n_terms + 1))
+
+    def nearest(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[list[tuple[float, int]]]:
+        """For each query up to ``k`` vectors that share a term: similarity and number, ties to the smaller number."""
+        for first in range(0, len(queries), 128):
+            group = [(np.asarray(t, dtype=np.int64), w) for t, w in queries[first:first + 128]]
+            columns = np.zeros((len(group), len(self._dense)))
+            for row, (terms, weights) in zip(columns, group):
+                at = self._column[terms]
+                row[at[at >= 0]] = weights[at >= 0]
+            for (terms, weights), scores in zip(group, columns @ self._dense):
+                starts = self._starts[terms]
+                sizes = self._starts[terms + 1] - starts
+                at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+                scores += np.bincount(self._places[at], self._weights[at] * np.repeat(weights, sizes), minlength=self.size)
+                least = np.partition(scores, -k)[-k] - 1e-11 if self.size > k else 0
+                near = np.flatnonzero((scores > 0) & (scores >= least))
+                yield [(-s, i) for s, i in sorted(zip((-scores[near].round(12)).tolist(), near.tolist()))[:k]]
+
+
+def _lists(column: pa.Array) -> list[np.ndarray]:
+    return np.split(column.flatten().to_numpy(), np.cumsum(column.value_lengths().to_numpy())[:-1]) if len(column) else []
+
+
+@dataclass
+class Examples:
+    """Labelled documents as counted terms, which are small to send; each process indexes them once."""
+
+    labels: list[tuple[int, int]]
+    sizes: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+    worth: np.ndarray
+
+    @cached_property
+    def index(self) -> ExampleIndex | None:
+        if not len(self.worth):
+            return None
+        ends = np.cumsum(self.sizes)[:-1]
+        return ExampleIndex([(t, unit_vector(t, c, self.worth)) for t, c in
+                             zip(np.split(self.terms, ends), np.split(self.counts.astype(float), ends))], len(self.worth))
+
+
+def _vote(sent: Broadcast, votes: tuple[float, float], prior: float):
     neighbour = pa.struct([("example", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())])
     schema = pa.schema([("doc_id", pa.int64()), ("score", pa.float64()), ("neighbours", pa.list_(neighbour))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[tuple, tuple[float, list]] = {}
+        known, examples, worth = sent.value.index, sent.value.labels, sent.value.worth
         for batch in batches:
             scores, evidence = [], []
-            for terms, counts in zip(batch.column("terms").to_pylist(), batch.column("counts").to_pylist()):
-                key = (*terms, *counts)
-                if key not in known:
-                    near = index.nearest(terms, unit_vector(terms, counts, idf), NEIGHBOURS) if terms and index else []
-                    total, toxic = PRIOR_VOTE, PRIOR_VOTE * prior
-                    for similarity, i in near:
-                        vote = similarity * votes[examples[i][1]]
-                        total, toxic = total + vote, toxic + vote * examples[i][1]
-                    if len(known) > 100_000:
-                        known.clear()
-                    known[key] = toxic / total, [
-                        {"example": examples[i][0], "similarity": s, "toxic": examples[i][1]} for s, i in near]
-                score, near = known[key]
-                scores.append(score)
-                evidence.append(near)
+            queries = [(t, unit_vector(t, c, worth)) for t, c in zip(_lists(batch.column("terms")), _lists(batch.column("counts")))]
+            for near in known.nearest(queries, NEIGHBOURS) if known else repeat([], len(queries)):
+                total, toxic = PRIOR_VOTE, PRIOR_VOTE * prior
+                for similarity, i in near:
+                    vote = similarity / near[0][0] * votes[examples[i][1]]
+                    total, toxic = total + vote, toxic + vote * examples[i][1]
+                scores.append(toxic / total)
+                evidence.append([{"example": examples[i][0], "similarity": s, "toxic": examples[i][1]} for s, i in near])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array(evidence, schema.field(2).type)], schema=schema)
     return run
@@ -170,8 +190,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; other rows are left out); their texts are
     taken from ``docs``.  Returns a row for each row of ``docs``: ``doc_id``, ``score`` from 0
     to 1 and ``neighbours`` (``example``, ``similarity``, ``toxic``), nearest first.  Documents
-    without a telling term, null and empty texts among them, get the share of toxic ones
-    among such examples.  Without examples of both classes that is all that any gets.
+    without a word of the examples, null and empty texts among them, get the share of toxic
+    ones among all labels.  Without examples of both classes that is all that any gets.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     usable = labels.where("toxic in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
@@ -180,21 +200,26 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     chosen = write_to_scratch(picked[0].unionByName(picked[1]).groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "examples")
     few = F.broadcast(chosen)  # twice EXAMPLES rows of two numbers at most
 
-    terms = telling_terms(texts.join(few, "doc_id"))
-    found = write_to_scratch(texts.mapInArrow(_term_counts(terms), "doc_id long, terms array<int>, counts array<int>"), "terms")
+    places, gains = word_gains(texts.join(few, "doc_id"))
+    context = docs.sparkSession.sparkContext
+    found = write_to_scratch(texts.mapInArrow(_term_counts(context.broadcast(places)), "doc_id long, terms array<int>, counts array<int>"),
+                             "terms")
     n_docs = found.count()
-    holding = {r.term: r["count"] for r in found.select(F.explode("terms").alias("term")).groupBy("term").count().collect()}
-    idf = np.array([1 + np.log((1 + n_docs) / (1 + holding.get(i, 0))) for i in range(len(terms))])
-
-    rows = found.join(few, "doc_id").orderBy("doc_id").collect()
-    sampled = Counter(r.toxic for r in rows)
+    holding = found.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
+    worth = np.full(len(gains), 1 + np.log(1 + n_docs))
+    worth[holding.column("term").to_numpy()] = 1 + np.log((1 + n_docs) / (1 + holding.column("count").to_numpy()))
+    worth *= gains ** 2
+
+    rows = found.join(few, "doc_id").orderBy("doc_id").toArrow().combine_chunks()
+    examples = list(zip(rows.column("doc_id").to_pylist(), rows.column("toxic").to_pylist()))
+    sampled = Counter(toxic for _, toxic in examples)
     votes = tuple(totals.get(c, 0) / max(sampled[c], 1) for c in (0, 1))
-    plain = [votes[r.toxic] * np.array([1, r.toxic]) for r in rows if not r.terms]
-    prior = float((sum(p[1] for p in plain) + 0.5) / (sum(p[0] for p in plain) + 1))
-    telling = [r for r in rows if r.terms]
-    index = BlockMaxIndex([(r.terms, unit_vector(r.terms, r.counts, idf)) for r in telling], len(terms)) if telling else None
+    prior = (totals.get(1, 0) + 0.5) / (sum(totals.values()) + 1)
+    sizes = pc.list_value_length(rows.column("terms")).to_numpy()
+    terms, counts = (pc.list_flatten(rows.column(c)).to_numpy() for c in ("terms", "counts"))
+    sent = Examples(examples, sizes, terms, counts.astype(np.min_scalar_type(counts.max(initial=0))), worth)
     return found.mapInArrow(
-        _vote(index, [(r.doc_id, r.toxic) for r in telling], votes, idf, prior),
+        _vote(context.broadcast(sent), votes, prior),
         "doc_id long, score double, neighbours array<struct<example: long, similarity: double, toxic: int>>")
 
 

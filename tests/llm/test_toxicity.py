@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from monthstar.llm.toxicity import BlockMaxIndex, score_toxicity
+from monthstar.llm.toxicity import ExampleIndex, score_toxicity
 
 
 def test_index_finds_what_all_cosines_give():
@@ -18,14 +18,14 @@ def test_index_finds_what_all_cosines_give():
         terms = sorted(rng.choice(40, rng.integers(1, 6), replace=False).tolist())
         weights = rng.integers(1, 4, len(terms)).astype(float)
         vectors.append((terms, weights / np.sqrt((weights ** 2).sum())))
-    index = BlockMaxIndex(vectors, 40)
+    index = ExampleIndex(vectors, 40)
     dense = np.zeros((len(vectors), 40))
     for i, (terms, weights) in enumerate(vectors):
         dense[i, terms] = weights
-    for i in range(0, 700, 7):
+    queries = range(0, 700, 7)
+    for i, found in zip(queries, index.nearest([vectors[i] for i in queries], 15), strict=True):
         scores = np.round(dense @ dense[i], 12)
         expected = sorted((-s, j) for j, s in enumerate(scores) if s > 0)[:15]
-        found = index.nearest(*vectors[i], 15)
         assert [j for _, j in found] == [j for _, j in expected]
         assert [s for s, _ in found] == pytest.approx([-s for s, _ in expected])
 
@@ -53,6 +53,20 @@ def test_held_out_documents(spark):
     assert all(r.neighbours[0].toxic == 1 for r in held if r.toxic)
 
 
+def test_marks_of_a_small_language(spark):
+    """Words that only a handful of examples hold still find toxic documents."""
+    rng = random.Random(5)
+    marks = [f"zurp{c}" for c in "abcdefghijkl"]
+    text = lambda words, n: " ".join([*words, *(f"v{rng.randrange(40)}" for _ in range(n))])
+    few = [(10_000 + i, text((marks[(i + j) % 12] for j in (0, 1, 3, 7)), 16), 1, 0.5) for i in range(24)]
+    few += [(20_000 + i, text((), 20), 0, 0.5) for i in range(100)]
+    rows = made_up(spark, 900).unionByName(spark.createDataFrame(few, "doc_id long, text string, toxic int, score double"))
+    held = F.col("doc_id") % 3 == 0
+    scored = score_toxicity(rows.drop("toxic"), rows.where(~held)).where(held & (F.col("doc_id") >= 10_000)).collect()
+    assert {r.doc_id >= 20_000 for r in scored} == {True, False}
+    assert all((r.score >= 0.7) == (r.doc_id < 20_000) for r in scored)
+
+
 def test_odd_rows(spark):
     rows = made_up(spark, 300)
     odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "blorp " * 5000), (-3, "blorp " * 5000)], "doc_id long, text string")
