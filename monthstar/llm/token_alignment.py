@@ -16,6 +16,7 @@ import functools
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,19 +31,20 @@ from monthstar.session import write_to_scratch
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Aligned words kept at once in each Python process; the older half goes when they are more.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 #: Longer words are aligned, but not remembered.
 LONGEST = 64
-#: White space and the word after it.  Pieces may join a carriage return to what precedes it.
-_WORDS = re.compile(r"\s*\S+(?:\r\s*\S+)*(?:\r\s*)?|\s+")
+#: White space and the word after it, without the marks that follow its letters: these count
+#: as the next word.  Pieces may join a carriage return to what precedes it.
+_WORDS = re.compile(r"\s*(?:[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-/:-@])|\S+(?:\r\s*\S+)*(?:\r\s*)?)|\s+")
 #: Python counts these as white space, the tokenizers do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _SPACE, _FALLBACK = "▁", re.compile("<0x([0-9A-F]{2})>")
 
 
 def _spans_words(piece: str) -> bool:
-    """Whether a piece holds white space, other than a carriage return, after something else."""
-    return re.search(r"[^\s▁](?!\r)[\s▁]", piece) is not None
+    """Whether a piece crosses a place where ``_WORDS`` parts a text."""
+    return re.search(r"[^\s▁](?!\r)[\s▁]|[A-Za-zÀ-ÖØ-öø-ÿ][!-/:-@]", piece) is not None
 
 
 class Aligner:
@@ -63,7 +65,8 @@ class Aligner:
         pieces = [p.piece for p in model.pieces]
         self._b_bytes = [bytes.fromhex(found[1]) if (found := _FALLBACK.fullmatch(p)) else p.replace(_SPACE, " ").encode()
                          for p in pieces]
-        self._by_word = not any(map(_spans_words, pieces))
+        self._by_word = not any(_spans_words(p.piece) for p in model.pieces if p.type == p.NORMAL)
+        self._names = [str(i) for i in range(max(len(pieces), *entries.values()) + 1)]
         #: Per word: its groups as text, its links, and both token counts; None if bytes get lost.
         self._known: dict[str, tuple[str, bytes, int, int] | None] = {}
 
@@ -86,22 +89,27 @@ class Aligner:
         return ends
 
     def _align(self, words: list[str]) -> Iterator[tuple[str, bytes, int, int] | None]:
-        a_bytes, b_bytes = self._a_bytes, self._b_bytes
+        a_bytes, b_bytes, names = self._a_bytes.__getitem__, self._b_bytes, self._names
         for word, a, b in zip(words, self._a.encode_batch(words, add_special_tokens=False),
                               self._b.encode(words, return_type="proto", num_threads=1)):
             a_ids, pieces = a.ids, [(p.id, p.begin, p.end) for p in b.pieces]
             own = word.encode()
-            if b"".join([a_bytes[i] for i in a_ids]) != own or b"".join([b_bytes[p[0]] for p in pieces]) != own:
+            if b"".join(map(a_bytes, a_ids)) != own or b"".join([b_bytes[i] for i, _, _ in pieces]) != own:
                 yield None
                 continue
-            b_at = {end: n for n, end in enumerate(self._b_ends(pieces), 1)}
-            groups, links, a_from, b_from = [], [], 0, 0
-            for a_to, end in enumerate(self._a_ends(word, a_ids, a.offsets), 1):
-                if b_to := b_at.get(end):
-                    groups.append(",".join(map(str, a_ids[a_from:a_to])) + "|" + ",".join([str(p[0]) for p in pieces[b_from:b_to]]))
-                    links.append(a_ids[a_to - 1] << 32 | pieces[b_to - 1][0])
-                    a_from, b_from = a_to, b_to
-            yield ";".join(groups), np.array(links, dtype=np.int64).tobytes(), len(a_ids), len(pieces)
+            b_at = {end: n for n, end in enumerate(self._b_ends(pieces))}
+            groups, links, a_side, b_from = [], array("q"), "", 0
+            for i, end in zip(a_ids, self._a_ends(word, a_ids, a.offsets)):
+                a_side += names[i]
+                if end in b_at:
+                    b_to = b_at[end]
+                    b_side = names[pieces[b_to][0]] if b_from == b_to else ",".join([names[p[0]] for p in pieces[b_from:b_to + 1]])
+                    groups.append(f"{a_side}|{b_side}")
+                    links.append(i << 32 | pieces[b_to][0])
+                    a_side, b_from = "", b_to + 1
+                else:
+                    a_side += ","
+            yield ";".join(groups), links.tobytes(), len(a_ids), len(pieces)
 
     def align(self, texts: list[str]) -> Iterator[tuple[str, np.ndarray, int, int]]:
         """Groups, links (A's id in the upper 32 bits, B's below) and both token counts of each text.
