@@ -12,20 +12,16 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthstar.session import write_to_scratch
 
-#: Labelled rows of each class that serve as examples, at most; those with the least hash.
-EXAMPLES = 10_000
 NEIGHBOURS = 15
 #: Votes for the general share of toxic documents; the nearest example has one.
 PRIOR_VOTE = 1.0
@@ -96,48 +92,72 @@ def unit_vector(terms: np.ndarray, counts: np.ndarray, worth: np.ndarray) -> np.
     return weights / max(np.sqrt((weights ** 2).sum()), 1e-300)
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All places from each start up to its end, one range after the other."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 class ExampleIndex:
-    """Exact nearest neighbours by cosine among sparse unit vectors.
+    """Exact nearest neighbours by cosine among sparse unit vectors: a block-max inverted index.
 
-    Terms that many vectors hold are columns of a dense matrix, all others have postings.
+    Vectors with the same heaviest term stand together, in blocks.  Each term lists the blocks
+    that hold it, with its largest weight in each.  These bound what a query can score in a
+    block, so the postings of most blocks are never read.  It consists of a few flat arrays,
+    built once, which are small to send and to keep.
     """
 
-    #: A term is common if one vector in so many holds it; dense columns at most.
-    SHARE, COLUMNS = 16, 1_024
+    #: Vectors in a block, and blocks that are scored before any is ruled out.
+    BLOCK, FIRST = 64, 4
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int) -> None:
         self.size = len(vectors)
-        terms = np.concatenate([np.asarray(t, dtype=np.int64) for t, _ in vectors])
-        weights = np.concatenate([w for _, w in vectors])
-        places = np.repeat(np.arange(self.size), [len(t) for t, _ in vectors])
-        holding = np.bincount(terms, minlength=n_terms)
-        common = np.argsort(-holding, kind="stable")[:self.COLUMNS]
-        common = common[holding[common] * self.SHARE > self.size]
-        self._column = np.full(n_terms, -1)
-        self._column[common] = np.arange(len(common))
-        dense = self._column[terms] >= 0
-        self._dense = np.zeros((len(common), self.size))
-        self._dense[self._column[terms[dense]], places[dense]] = weights[dense]
-        order = np.flatnonzero(~dense)[np.argsort(terms[~dense], kind="stable")]
-        self._places, self._weights = places[order], weights[order]
-        self._starts = np.searchsorted(terms[order], np.arange(n_terms + 1))
+        heaviest = [int(t[int(np.argmax(w))]) if len(t) else -1 for t, w in vectors]
+        self._numbers = np.argsort(heaviest, kind="stable")
+        vectors = [vectors[i] for i in self._numbers]
+        terms = np.concatenate([np.asarray(t, dtype=np.int32) for t, _ in vectors])
+        order = np.argsort(terms, kind="stable")
+        terms = terms[order]
+        self._weights = np.concatenate([w for _, w in vectors])[order]
+        self._places = np.repeat(np.arange(self.size, dtype=np.int32), [len(t) for t, _ in vectors])[order]
+        del order
+        blocks = self._places // self.BLOCK
+        begins = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
+        self._blocks = blocks[begins]
+        self._begins = np.append(begins, len(terms)).astype(np.int32)
+        highest = np.maximum.reduceat(self._weights, begins) if len(begins) else np.empty(0)
+        self._highest = np.nextafter(highest.astype(np.float32), np.float32(np.inf))
+        self._starts = np.searchsorted(terms[begins], np.arange(n_terms + 1)).astype(np.int32)
+
+    def _near(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, int]]:
+        starts, ends = self._starts[terms], self._starts[terms + 1]
+        entries, weights = _ranges(starts, ends), np.repeat(weights, ends - starts)
+        blocks = self._blocks[entries]
+        bounds = np.bincount(blocks, self._highest[entries] * weights, minlength=-(-self.size // self.BLOCK))
+        scores = np.zeros(self.size)
+
+        def score(chosen: np.ndarray) -> float:
+            """Score the chosen blocks; returns what a vector must reach to be among the nearest."""
+            read = chosen[blocks]
+            starts, ends = self._begins[entries[read]], self._begins[entries[read] + 1]
+            at = _ranges(starts, ends)
+            np.add(scores, np.bincount(self._places[at], self._weights[at] * np.repeat(weights[read], ends - starts),
+                                       minlength=self.size), out=scores)
+            return np.partition(scores, -k)[-k] - 1e-11 if self.size > k else 0.0
+
+        first = np.zeros(len(bounds), bool)
+        first[np.argsort(-bounds)[:self.FIRST]] = True
+        least = score(first)
+        others = ~first & (bounds >= least) & (bounds > 0)
+        if others.any():
+            least = score(others)
+        near = np.flatnonzero((scores > 0) & (scores >= least))
+        return [(-s, i) for s, i in sorted(zip((-scores[near].round(12)).tolist(), self._numbers[near].tolist()))[:k]]
 
     def nearest(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[list[tuple[float, int]]]:
         """For each query up to ``k`` vectors that share a term: similarity and number, ties to the smaller number."""
-        for first in range(0, len(queries), 128):
-            group = [(np.asarray(t, dtype=np.int64), w) for t, w in queries[first:first + 128]]
-            columns = np.zeros((len(group), len(self._dense)))
-            for row, (terms, weights) in zip(columns, group):
-                at = self._column[terms]
-                row[at[at >= 0]] = weights[at >= 0]
-            for (terms, weights), scores in zip(group, columns @ self._dense):
-                starts = self._starts[terms]
-                sizes = self._starts[terms + 1] - starts
-                at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-                scores += np.bincount(self._places[at], self._weights[at] * np.repeat(weights, sizes), minlength=self.size)
-                least = np.partition(scores, -k)[-k] - 1e-11 if self.size > k else 0
-                near = np.flatnonzero((scores > 0) & (scores >= least))
-                yield [(-s, i) for s, i in sorted(zip((-scores[near].round(12)).tolist(), near.tolist()))[:k]]
+        for terms, weights in queries:
+            yield self._near(np.asarray(terms, dtype=np.int64), weights, k)
 
 
 def _lists(column: pa.Array) -> list[np.ndarray]:
@@ -146,21 +166,11 @@ def _lists(column: pa.Array) -> list[np.ndarray]:
 
 @dataclass
 class Examples:
-    """Labelled documents as counted terms, which are small to send; each process indexes them once."""
+    """Labelled documents, indexed: id and class of each, and what every term is worth."""
 
     labels: list[tuple[int, int]]
-    sizes: np.ndarray
-    terms: np.ndarray
-    counts: np.ndarray
     worth: np.ndarray
-
-    @cached_property
-    def index(self) -> ExampleIndex | None:
-        if not len(self.worth):
-            return None
-        ends = np.cumsum(self.sizes)[:-1]
-        return ExampleIndex([(t, unit_vector(t, c, self.worth)) for t, c in
-                             zip(np.split(self.terms, ends), np.split(self.counts.astype(float), ends))], len(self.worth))
+    index: ExampleIndex | None
 
 
 def _vote(sent: Broadcast, votes: tuple[float, float], prior: float):
@@ -184,7 +194,8 @@ def _vote(sent: Broadcast, votes: tuple[float, float], prior: float):
     return run
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                   most_examples: int = 10_000) -> DataFrame:
     """How likely each document is toxic, with the labelled examples that say so.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; other rows are left out); their texts are
@@ -192,32 +203,38 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     to 1 and ``neighbours`` (``example``, ``similarity``, ``toxic``), nearest first.  Documents
     without a word of the examples, null and empty texts among them, get the share of toxic
     ones among all labels.  Without examples of both classes that is all that any gets.
+
+    ``most_examples`` bounds the labelled rows of each class that serve as examples (those
+    with the least hash of their id), and so the index that every executor holds.  Votes make
+    up for classes of which a part was taken.  All documents are scored, whatever the bound.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     usable = labels.where("toxic in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
     totals = {r.toxic: r["count"] for r in usable.groupBy("toxic").count().collect()}
-    picked = [usable.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES) for c in (0, 1)]
+    picked = [usable.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples) for c in (0, 1)]
     chosen = write_to_scratch(picked[0].unionByName(picked[1]).groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "examples")
-    few = F.broadcast(chosen)  # twice EXAMPLES rows of two numbers at most
+    few = F.broadcast(chosen)  # twice most_examples rows of two numbers at most
 
     places, gains = word_gains(texts.join(few, "doc_id"))
     context = docs.sparkSession.sparkContext
     found = write_to_scratch(texts.mapInArrow(_term_counts(context.broadcast(places)), "doc_id long, terms array<int>, counts array<int>"),
                              "terms")
+    del places
     n_docs = found.count()
     holding = found.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
     worth = np.full(len(gains), 1 + np.log(1 + n_docs))
     worth[holding.column("term").to_numpy()] = 1 + np.log((1 + n_docs) / (1 + holding.column("count").to_numpy()))
     worth *= gains ** 2
 
-    rows = found.join(few, "doc_id").orderBy("doc_id").toArrow().combine_chunks()
+    rows = found.join(few, "doc_id").orderBy("doc_id").toArrow()
     examples = list(zip(rows.column("doc_id").to_pylist(), rows.column("toxic").to_pylist()))
     sampled = Counter(toxic for _, toxic in examples)
     votes = tuple(totals.get(c, 0) / max(sampled[c], 1) for c in (0, 1))
     prior = (totals.get(1, 0) + 0.5) / (sum(totals.values()) + 1)
-    sizes = pc.list_value_length(rows.column("terms")).to_numpy()
-    terms, counts = (pc.list_flatten(rows.column(c)).to_numpy() for c in ("terms", "counts"))
-    sent = Examples(examples, sizes, terms, counts.astype(np.min_scalar_type(counts.max(initial=0))), worth)
+    vectors = [(t, unit_vector(t, c, worth)) for t, c in zip(*(_lists(rows.column(c).combine_chunks()) for c in ("terms", "counts")))]
+    del rows
+    sent = Examples(examples, worth, ExampleIndex(vectors, len(worth)) if len(worth) and vectors else None)
+    del vectors
     return found.mapInArrow(
         _vote(context.broadcast(sent), votes, prior),
         "doc_id long, score double, neighbours array<struct<example: long, similarity: double, toxic: int>>")
