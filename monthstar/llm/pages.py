@@ -21,10 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthstar.llm.labelled_pages import LABEL, labelled_pages
+from monthstar.llm.labelled_pages import LABEL, labelled_fragments, labelled_pages
 
-#: A comment, a declaration, or a tag with its attributes; ``>`` may stand inside quotes.
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>", re.S)
+#: A comment, a declaration, or a tag with its attributes; ``>`` may stand inside quoted values.
+#: What the page's end cuts off inside a tag is no text.  Nothing is tried twice, so that no
+#: page takes long.
+_MARKUP = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|))*+)>|<[/!?a-zA-Z][^>]*+\Z", re.S)
 _ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden|" + LABEL + r")(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?(?=[\s/>]|\Z)", re.I)
 #: Elements whose content is never shown as text.
 UNSEEN = frozenset("script style template noscript iframe object svg math head title textarea select option button canvas audio video".split())
@@ -101,7 +104,7 @@ def read_page(source: str) -> Page:
             if tag in until:
                 return
 
-    lowered = None
+    ends: dict[str, dict[int, int]] = {}
     while (m := _MARKUP.search(source, at)) is not None:
         if m.start() > at:
             add(source[at:m.start()])
@@ -116,8 +119,9 @@ def read_page(source: str) -> Page:
                 close(frozenset([tag]), frozenset())
             continue
         if tag in UNSEEN:
-            lowered = lowered if lowered is not None else source.lower()
-            at = _end_of(lowered, tag, at) if not m[3].endswith("/") else at
+            if tag not in ends:
+                ends[tag] = _ends_of(source, tag)
+            at = max(at, ends[tag].get(m.start(), at))
         elif tag == "br":
             texts.append(" ")
         elif tag == "a":
@@ -137,6 +141,8 @@ def read_page(source: str) -> Page:
     if at < len(source):
         add(source[at:])
     flush()
+    if len(page.elements) == 1:
+        page.elements[0].tag = "text"  # no page at all
     for element in page.elements:
         element.inner_words, element.inner_linked = element.words, element.linked
     for element in reversed(page.elements[1:]):
@@ -146,17 +152,19 @@ def read_page(source: str) -> Page:
     return page
 
 
-def _end_of(lowered: str, tag: str, at: int) -> int:
-    """Where the element's end tag ends; a missing one hides nothing but raw text."""
-    if tag == "head":
-        body = re.compile(r"</head\s*>|(?=<body[\s>])").search(lowered, at)
-        return body.end() if body else at
-    depth = 1
-    for m in re.compile(rf"<(/?){tag}(?=[\s/>])[^>]*>").finditer(lowered, at):
-        depth += -1 if m[1] else tag not in RAW
-        if not depth:
-            return m.end()
-    return len(lowered) if tag in RAW else at
+def _ends_of(source: str, tag: str) -> dict[int, int]:
+    """Where each element of the kind ends, by where it starts.  One whose end tag is missing
+    hides nothing, unless it holds raw text: then all that follows."""
+    ends: dict[int, int] = {}
+    starts: list[int] = []
+    until = r"|(?=<body[\s>])" if tag == "head" else ""
+    for m in re.compile(rf"<(/?){tag}(?=[\s/>])[^>]*+>{until}", re.I | re.A).finditer(source):
+        if m[1] == "" and not m[0].endswith("/>"):
+            if not (tag in RAW and starts):
+                starts.append(m.start())
+        elif starts and not m[0].endswith("/>"):
+            ends[starts.pop()] = m.end()
+    return ends | ({start: len(source) for start in starts} if tag in RAW else {})
 
 
 def clues(element: Element) -> tuple[str, ...]:
@@ -164,21 +172,23 @@ def clues(element: Element) -> tuple[str, ...]:
     names = re.sub(r"[_\W]+", " ", element.names)
     hint = next((k for k, pattern in _HINTS.items() if names and pattern.search(names)), "none")
     share = element.inner_linked / element.inner_words if element.inner_words else 0
-    return (f"tag {element.tag}", f"name {hint}", f"words {min(element.inner_words, 40).bit_length()}",
+    own = "some" if element.words else "none"  # text that is in no element below
+    return (f"tag {element.tag}", f"text {element.tag if element.tag == 'body' else 'any'} {own}", f"name {hint}", f"words {min(element.inner_words, 40).bit_length()}",
             f"links {'none' if not share else 'some' if share < 0.4 else 'most'}")
 
 
 class PageModel:
     """Potentials of clues and of parent and child states, as logarithms of odds and chances."""
 
-    def __init__(self, pages: list[str]) -> None:
+    def __init__(self, pages: list[str], fragments: list[str]) -> None:
+        """Learn from labelled pages, and from fragments of which everything is article."""
         seen, pairs = Counter(), Counter()
         states = [0, 0]
-        for source in pages:
+        for source, whole in [*((p, 0) for p in pages), *((f, 1) for f in fragments)]:
             elements = read_page(source).elements
             state: list[int] = []
             for element in elements:
-                own = state[element.parent] if element.label is None and state else int(element.label == "text")
+                own = state[element.parent] if element.label is None and state else int(element.label == "text" or whole)
                 if state:
                     pairs[state[element.parent], own] += 1
                 state.append(own)
@@ -196,7 +206,6 @@ class PageModel:
         """Chance that each element belongs to the article, by sum-product messages."""
         (p00, p01), (p10, p11) = self._passes
         own = [sum(self._weights.get(clue, 0.0) for clue in clues(element)) for element in elements]
-        own[0] = -20.0  # the page itself is no article
         up = own[:]  # odds for the element from itself and all below it
         message = [0.0] * len(elements)
         for i in range(len(elements) - 1, 0, -1):
@@ -223,7 +232,7 @@ def extract_main_text(pages: DataFrame, source: str = "html", keep: tuple[str, .
     White space inside a block becomes one space.  A null or empty page, and one without
     an article, gives an empty text.
     """
-    model = model or PageModel(labelled_pages())
+    model = model or PageModel(labelled_pages(), labelled_fragments())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

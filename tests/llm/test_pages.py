@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import math
+import time
 from itertools import product
 
 import pytest
 
-from monthstar.llm.labelled_pages import labelled_pages
+from monthstar.llm.labelled_pages import labelled_fragments, labelled_pages
 from monthstar.llm.pages import PageModel, clues, extract_main_text, read_page
 
 
 @pytest.fixture(scope="module")
 def model():
-    return PageModel(labelled_pages())
+    return PageModel(labelled_pages(), labelled_fragments())
 
 
 def test_blocks_of_a_careless_page():
@@ -27,14 +28,13 @@ def test_blocks_of_a_careless_page():
 def test_messages_give_exact_marginals(model):
     elements = read_page("<article><h1>Title</h1><p>Some text here</p><div class=ad>Buy</div></article><ul><li><a>x</a></ul>").elements
     weights = [sum(model._weights.get(c, 0.0) for c in clues(e)) for e in elements]
-    weights[0] = -20.0
-    totals = [0.0] * len(elements)
+    totals, whole = [0.0] * len(elements), 0.0
     for states in product((0, 1), repeat=len(elements)):
         chance = math.exp(sum(w for w, s in zip(weights, states) if s))
         for element, state in zip(elements[1:], states[1:]):
             chance *= model._passes[states[element.parent]][state]
         totals = [t + chance * s for t, s in zip(totals, states)]
-        whole = chance + (whole if any(states) else 0.0)
+        whole += chance
     assert model.marginals(elements) == pytest.approx([t / whole for t in totals], abs=1e-9)
 
 
@@ -53,6 +53,32 @@ def test_unseen_layouts(model, name, n):
     assert model.main_text(LAYOUTS[name].format(f"<p>{PROSE}</p>" * n)) == "\n".join(["Snow"] + [PROSE] * n)
 
 
+@pytest.mark.parametrize("n", [1, 3, 10, 14, 40, 400])
+def test_blocks_of_every_length(model, n):
+    """Length alone neither drops a paragraph nor keeps a notice."""
+    block = " ".join((PROSE.split() * 20)[:n])
+    for layout in LAYOUTS.values():
+        assert model.main_text(layout.format(f"<p>{PROSE}</p><p>{block}</p>")) == "\n".join(["Snow", PROSE, block])
+    framed = f"<body><nav><a href=/>Home</a></nav><div class='ad'>{block}</div><article><h1>Snow</h1><p>{PROSE}</p></article><footer>{block}</footer>"
+    assert model.main_text(framed) == f"Snow\n{PROSE}"
+
+
+@pytest.mark.parametrize("source, text", [
+    (PROSE, PROSE), ("Snow.", "Snow."), (f"<p>{PROSE}", PROSE), (f"<html><body>{PROSE}</body></html>", PROSE),
+    (f"<h1>Snow</h1><p>{PROSE * 5}</p>", f"Snow\n{PROSE * 5}"), (f"<html><body><h1>Snow</h1>{PROSE}<p>Deep.</p>", f"Snow\n{PROSE}\nDeep.")])
+def test_pages_without_a_frame(model, source, text):
+    assert model.main_text(source) == text
+
+
+def test_careless_pages_take_no_longer(model):
+    cut = [f"<p>{PROSE}</p><a " + " ".join(f"a{i}={quote}x{i}{quote}" for i in range(20_000)) for quote in ("'", '"', "", "'\"")]
+    cut += [f"<p>{PROSE}</p>" + tag * 20_000 for tag in ("<svg>", "<svg><svg></svg>", "<head>", "<a b='", "<script>x")]
+    begun = time.monotonic()
+    for source in cut:
+        assert model.main_text(source).startswith(PROSE)
+    assert time.monotonic() - begun < 20
+
+
 def test_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, 1), (2, None, "", 2), (3, "w", LAYOUTS["plain article"].format("<p>Deep&nbsp; snow"), 3)],
                                   "page_id long, url string, html string, text int")
