@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthstar.llm.hashing import SubstringHashes, by_size
 from monthstar.session import write_to_scratch
 
 NEIGHBOURS = 15
@@ -30,25 +31,33 @@ _MARKS = bytes(b for b in range(128) if not chr(b).isalnum())
 _CLEAN = bytes.maketrans(_MARKS, b" " * len(_MARKS))
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Lower-cased words; ASCII marks and white space part them."""
-    return (text or "").lower().encode().translate(_CLEAN).split()
+def hashed_words(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words of the texts, some texts at a time: number of each word's text, and its 64-bit hash.
+
+    Words are lower-cased; ASCII marks and white space part them.  Hashes of two words are
+    never alike in practice.
+    """
+    cleaned = [(text or "").lower().encode().translate(_CLEAN) for text in texts]
+    for first, last in by_size(cleaned):
+        data = np.frombuffer(b" " + b" ".join(cleaned[first:last]) + b" ", np.uint8)
+        edges = np.flatnonzero(np.diff(data != 32)) + 1
+        ends = np.cumsum([len(text) + 1 for text in cleaned[first:last]])
+        yield first + np.searchsorted(ends, edges[::2], "left"), SubstringHashes(data).between(edges[::2], edges[1::2]).view(np.int64)
 
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Examples of either class that hold each word, summed within a batch."""
+    """Examples of either class that hold each word, summed over some texts at a time."""
     for batch in batches:
-        counts: tuple[Counter, Counter] = (Counter(), Counter())
-        for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            counts[toxic].update(set(words_of(text)))
-        for toxic, found in enumerate(counts):
-            yield pa.RecordBatch.from_pydict({
-                "term": pa.array(found.keys(), pa.binary()), "toxic": pa.array([toxic] * len(found), pa.int32()),
-                "n": pa.array(found.values(), pa.int64())})
+        toxic = batch.column("toxic").to_numpy()
+        for rows, words in hashed_words(batch.column("text").to_pylist()):
+            held = np.unique(np.rec.fromarrays([words, rows], names="term,row"))
+            terms, places = np.unique(held.term, return_inverse=True)
+            a = np.bincount(places, toxic[held.row] == 1, minlength=len(terms)).astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"term": terms, "a": a, "b": np.bincount(places, minlength=len(terms)) - a})
 
 
-def word_gains(examples: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
-    """Number of each word of the examples, and how much it tells the classes apart.
+def word_gains(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of the examples, in order, and how much each tells the classes apart.
 
     The gain is the log-likelihood ratio between a share of toxic examples of the word's own
     and the general one.
@@ -56,33 +65,33 @@ def word_gains(examples: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
     sizes = {r.toxic: r["count"] for r in examples.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
-        return {}, np.empty(0)
-    counts = (examples.select("text", "toxic").mapInArrow(_class_counts, "term binary, toxic int, n long")
-              .groupBy("term").agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("a"),
-                                   F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("b")).toArrow())
-    a, b = (counts.column(c).to_numpy().astype(float) for c in "ab")
+        return np.empty(0, np.int64), np.empty(0)
+    counts = (examples.select("text", "toxic").mapInArrow(_class_counts, "term long, a long, b long")
+              .groupBy("term").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).toArrow())
+    terms, a, b = (counts.column(c).to_numpy() for c in ("term", "a", "b"))
     part = lambda n, share: n * np.log(np.maximum(n, 1) / ((a + b) * share))
     gains = part(a, toxic / (toxic + clean)) + part(b, clean / (toxic + clean))
-    terms = counts.column("term").to_pylist()
-    order = sorted(range(len(terms)), key=terms.__getitem__)
-    return {terms[i]: n for n, i in enumerate(order)}, np.maximum(gains[order], 0)
+    order = np.argsort(terms)
+    return terms[order], np.maximum(gains[order], 0)
 
 
-def _term_counts(places: Broadcast):
+def _term_counts(known: Broadcast):
+    """Each document's terms, as places in the sorted hashes ``known``, and how often it holds each."""
     schema = pa.schema([("doc_id", pa.int64()), ("terms", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = places.value
+        hashes = known.value
         for batch in batches:
-            found, counts = [np.empty(0, np.int32)], [np.empty(0, np.int32)]
-            for text in batch.column("text"):
-                own = np.array(list(map(place.get, words_of(text.as_py()), repeat(-1))), dtype=np.int32)
-                terms, n = np.unique(own[own >= 0], return_counts=True)
-                found.append(terms)
-                counts.append(n.astype(np.int32))
-            ends = pa.array(np.cumsum([len(f) for f in found]), pa.int32())
+            found = [(np.empty(0, np.int64),) * 2]
+            for rows, words in hashed_words(batch.column("text").to_pylist() if len(hashes) else []):
+                places = np.minimum(np.searchsorted(hashes, words), len(hashes) - 1)
+                held = hashes[places] == words
+                found.append(np.unique(rows[held] * len(hashes) + places[held], return_counts=True))
+            held, counts = map(np.concatenate, zip(*found))
+            rows, terms = np.divmod(held, max(len(hashes), 1))
+            ends = pa.array(np.searchsorted(rows, np.arange(batch.num_rows + 1)), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.ListArray.from_arrays(ends, np.concatenate(c)) for c in (found, counts))], schema=schema)
+                [batch.column("doc_id"), *(pa.ListArray.from_arrays(ends, x.astype(np.int32)) for x in (terms, counts))], schema=schema)
     return run
 
 
@@ -99,65 +108,45 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 class ExampleIndex:
-    """Exact nearest neighbours by cosine among sparse unit vectors: a block-max inverted index.
+    """Exact nearest neighbours by cosine among sparse unit vectors.
 
-    Vectors with the same heaviest term stand together, in blocks.  Each term lists the blocks
-    that hold it, with its largest weight in each.  These bound what a query can score in a
-    block, so the postings of most blocks are never read.  It consists of a few flat arrays,
-    built once, which are small to send and to keep.
+    The commonest terms are rows of a dense matrix, all others have postings.  The index
+    consists of a few flat arrays: built once, small to send and to keep.
     """
 
-    #: Vectors in a block, and blocks that are scored before any is ruled out.
-    BLOCK, FIRST = 64, 4
-
-    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int) -> None:
-        self.size = len(vectors)
-        heaviest = [int(t[int(np.argmax(w))]) if len(t) else -1 for t, w in vectors]
-        self._numbers = np.argsort(heaviest, kind="stable")
-        vectors = [vectors[i] for i in self._numbers]
-        terms = np.concatenate([np.asarray(t, dtype=np.int32) for t, _ in vectors])
+    #: Terms in the dense matrix.
+    COMMON = 256
+
+    def __init__(self, sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int) -> None:
+        """``terms`` and ``weights`` of all vectors, one after the other, and the number of terms of each."""
+        self.size = len(sizes)
+        places = np.repeat(np.arange(self.size, dtype=np.min_scalar_type(self.size)), sizes)
+        common = np.argsort(-np.bincount(terms, minlength=n_terms), kind="stable")[:self.COMMON]
+        self._row = np.full(n_terms, -1, np.int16)
+        self._row[common] = np.arange(len(common))
+        dense = self._row[terms] >= 0
+        self._dense = np.zeros((len(common), self.size))
+        self._dense[self._row[terms[dense]], places[dense]] = weights[dense]
+        terms, self._places, self._weights = terms[~dense], places[~dense], weights[~dense]
         order = np.argsort(terms, kind="stable")
-        terms = terms[order]
-        self._weights = np.concatenate([w for _, w in vectors])[order]
-        self._places = np.repeat(np.arange(self.size, dtype=np.int32), [len(t) for t, _ in vectors])[order]
-        del order
-        blocks = self._places // self.BLOCK
-        begins = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
-        self._blocks = blocks[begins]
-        self._begins = np.append(begins, len(terms)).astype(np.int32)
-        highest = np.maximum.reduceat(self._weights, begins) if len(begins) else np.empty(0)
-        self._highest = np.nextafter(highest.astype(np.float32), np.float32(np.inf))
-        self._starts = np.searchsorted(terms[begins], np.arange(n_terms + 1)).astype(np.int32)
-
-    def _near(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, int]]:
-        starts, ends = self._starts[terms], self._starts[terms + 1]
-        entries, weights = _ranges(starts, ends), np.repeat(weights, ends - starts)
-        blocks = self._blocks[entries]
-        bounds = np.bincount(blocks, self._highest[entries] * weights, minlength=-(-self.size // self.BLOCK))
-        scores = np.zeros(self.size)
-
-        def score(chosen: np.ndarray) -> float:
-            """Score the chosen blocks; returns what a vector must reach to be among the nearest."""
-            read = chosen[blocks]
-            starts, ends = self._begins[entries[read]], self._begins[entries[read] + 1]
-            at = _ranges(starts, ends)
-            np.add(scores, np.bincount(self._places[at], self._weights[at] * np.repeat(weights[read], ends - starts),
-                                       minlength=self.size), out=scores)
-            return np.partition(scores, -k)[-k] - 1e-11 if self.size > k else 0.0
-
-        first = np.zeros(len(bounds), bool)
-        first[np.argsort(-bounds)[:self.FIRST]] = True
-        least = score(first)
-        others = ~first & (bounds >= least) & (bounds > 0)
-        if others.any():
-            least = score(others)
-        near = np.flatnonzero((scores > 0) & (scores >= least))
-        return [(-s, i) for s, i in sorted(zip((-scores[near].round(12)).tolist(), self._numbers[near].tolist()))[:k]]
+        self._places, self._weights = self._places[order], self._weights[order]
+        self._starts = np.searchsorted(terms[order], np.arange(n_terms + 1)).astype(np.int32)
 
     def nearest(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[list[tuple[float, int]]]:
         """For each query up to ``k`` vectors that share a term: similarity and number, ties to the smaller number."""
-        for terms, weights in queries:
-            yield self._near(np.asarray(terms, dtype=np.int64), weights, k)
+        for first in range(0, len(queries), 64):
+            group = [(np.asarray(t, dtype=np.int64), w) for t, w in queries[first:first + 64]]
+            common = np.zeros((len(group), len(self._dense)))
+            for own, (terms, weights) in zip(common, group):
+                at = self._row[terms]
+                own[at[at >= 0]] = weights[at >= 0]
+            for (terms, weights), scores in zip(group, common @ self._dense):
+                starts, ends = self._starts[terms], self._starts[terms + 1]
+                at = _ranges(starts, ends)
+                scores += np.bincount(self._places[at], self._weights[at] * np.repeat(weights, ends - starts), minlength=self.size)
+                least = np.partition(scores, -k)[-k] - 1e-11 if self.size > k else 0
+                near = np.flatnonzero((scores > 0) & (scores >= least))
+                yield [(-s, i) for s, i in sorted(zip((-scores[near].round(12)).tolist(), near.tolist()))[:k]]
 
 
 def _lists(column: pa.Array) -> list[np.ndarray]:
@@ -215,11 +204,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     chosen = write_to_scratch(picked[0].unionByName(picked[1]).groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "examples")
     few = F.broadcast(chosen)  # twice most_examples rows of two numbers at most
 
-    places, gains = word_gains(texts.join(few, "doc_id"))
+    known, gains = word_gains(texts.join(few, "doc_id"))
     context = docs.sparkSession.sparkContext
-    found = write_to_scratch(texts.mapInArrow(_term_counts(context.broadcast(places)), "doc_id long, terms array<int>, counts array<int>"),
+    found = write_to_scratch(texts.mapInArrow(_term_counts(context.broadcast(known)), "doc_id long, terms array<int>, counts array<int>"),
                              "terms")
-    del places
     n_docs = found.count()
     holding = found.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
     worth = np.full(len(gains), 1 + np.log(1 + n_docs))
@@ -231,10 +219,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     sampled = Counter(toxic for _, toxic in examples)
     votes = tuple(totals.get(c, 0) / max(sampled[c], 1) for c in (0, 1))
     prior = (totals.get(1, 0) + 0.5) / (sum(totals.values()) + 1)
-    vectors = [(t, unit_vector(t, c, worth)) for t, c in zip(*(_lists(rows.column(c).combine_chunks()) for c in ("terms", "counts")))]
-    del rows
-    sent = Examples(examples, worth, ExampleIndex(vectors, len(worth)) if len(worth) and vectors else None)
-    del vectors
+    sizes, (terms, counts) = rows.column("terms").combine_chunks().value_lengths().to_numpy(), (
+        rows.column(c).combine_chunks().flatten().to_numpy() for c in ("terms", "counts"))
+    weights = (1 + np.log(counts)) * worth[terms]
+    owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    weights /= np.maximum(np.sqrt(np.bincount(owners, weights ** 2, minlength=len(sizes))), 1e-300)[owners]
+    sent = Examples(examples, worth, ExampleIndex(sizes, terms, weights, len(worth)) if len(worth) and examples else None)
+    del rows, terms, counts, weights, owners
     return found.mapInArrow(
         _vote(context.broadcast(sent), votes, prior),
         "doc_id long, score double, neighbours array<struct<example: long, similarity: double, toxic: int>>")

@@ -8,17 +8,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from monthstar.llm.toxicity import ExampleIndex, score_toxicity
+from monthstar.llm.toxicity import ExampleIndex, hashed_words, score_toxicity
 
 
-def test_index_finds_what_all_cosines_give():
+@pytest.mark.parametrize("common", [0, 9, 256])
+def test_index_finds_what_all_cosines_give(monkeypatch, common):
     rng = np.random.default_rng(1)
     vectors = []
     for _ in range(700):
         terms = sorted(rng.choice(40, rng.integers(1, 6), replace=False).tolist())
         weights = rng.integers(1, 4, len(terms)).astype(float)
         vectors.append((terms, weights / np.sqrt((weights ** 2).sum())))
-    index = ExampleIndex(vectors, 40)
+    monkeypatch.setattr(ExampleIndex, "COMMON", common)
+    index = ExampleIndex(np.array([len(t) for t, _ in vectors]), np.concatenate([t for t, _ in vectors]).astype(int),
+                         np.concatenate([w for _, w in vectors]), 40)
     dense = np.zeros((len(vectors), 40))
     for i, (terms, weights) in enumerate(vectors):
         dense[i, terms] = weights
@@ -30,6 +33,17 @@ def test_index_finds_what_all_cosines_give():
         assert [s for s, _ in found] == pytest.approx([-s for s, _ in expected])
 
 
+def test_words_are_those_of_each_text():
+    texts = [None, "", "  ", "It's  a-b A_B\tit", "Ünïted  İ", "x" * 3_000_000, "", "y it", "...", "it"]
+    found = [[] for _ in texts]
+    for rows, words in hashed_words(texts):
+        for row, word in zip(rows, words.tolist()):
+            found[row].append(word)
+    assert [len(f) for f in found] == [0, 0, 0, 7, 2, 1, 0, 2, 0, 1]
+    it, s, a, b, a2, b2, it2 = found[3]
+    assert (it, a, b) == (it2, a2, b2) and len({it, s, a, b}) == 4 and found[7][1] == found[9][0] == it
+
+
 def made_up(spark, n):
     rng = random.Random(n)
     rude = ["blorp", "Snarg!", "fleek,"]
