@@ -16,11 +16,12 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthstar.llm.hashing import SubstringHashes, by_size
+from monthstar.llm.hashing import SubstringHashes
 from monthstar.session import write_to_scratch
 
 NEIGHBOURS = 15
@@ -31,29 +32,38 @@ _MARKS = bytes(b for b in range(128) if not chr(b).isalnum())
 _CLEAN = bytes.maketrans(_MARKS, b" " * len(_MARKS))
 
 
-def hashed_words(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Words of the texts, some texts at a time: number of each word's text, and its 64-bit hash.
+def small_parts(batch: pa.RecordBatch, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of the batch with about ``most`` bytes of text, a longer text alone."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < batch.num_rows:
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield batch.slice(first, last - first)
+        first = last
+
+
+def hashed_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Words of all texts in order: the number of each word's text, and the word's 64-bit hash.
 
     Words are lower-cased; ASCII marks and white space part them.  Hashes of two words are
     never alike in practice.
     """
     cleaned = [(text or "").lower().encode().translate(_CLEAN) for text in texts]
-    for first, last in by_size(cleaned):
-        data = np.frombuffer(b" " + b" ".join(cleaned[first:last]) + b" ", np.uint8)
-        edges = np.flatnonzero(np.diff(data != 32)) + 1
-        ends = np.cumsum([len(text) + 1 for text in cleaned[first:last]])
-        yield first + np.searchsorted(ends, edges[::2], "left"), SubstringHashes(data).between(edges[::2], edges[1::2]).view(np.int64)
+    data = np.frombuffer(b" " + b" ".join(cleaned) + b" ", np.uint8)
+    edges = np.flatnonzero(np.diff(data != 32)) + 1
+    ends = np.cumsum([len(text) + 1 for text in cleaned])
+    return np.searchsorted(ends, edges[::2], "left"), SubstringHashes(data).between(edges[::2], edges[1::2]).view(np.int64)
 
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Examples of either class that hold each word, summed over some texts at a time."""
-    for batch in batches:
-        toxic = batch.column("toxic").to_numpy()
-        for rows, words in hashed_words(batch.column("text").to_pylist()):
-            held = np.unique(np.rec.fromarrays([words, rows], names="term,row"))
-            terms, places = np.unique(held.term, return_inverse=True)
-            a = np.bincount(places, toxic[held.row] == 1, minlength=len(terms)).astype(np.int64)
-            yield pa.RecordBatch.from_pydict({"term": terms, "a": a, "b": np.bincount(places, minlength=len(terms)) - a})
+    for batch in (part for whole in batches for part in small_parts(whole)):
+        rows, words = hashed_words(batch.column("text").to_pylist())
+        held = np.unique(np.rec.fromarrays([words, rows], names="term,row"))
+        terms, places = np.unique(held.term, return_inverse=True)
+        a = np.bincount(places, batch.column("toxic").to_numpy()[held.row] == 1, minlength=len(terms)).astype(np.int64)
+        yield pa.RecordBatch.from_pydict({"term": terms, "a": a, "b": np.bincount(places, minlength=len(terms)) - a})
 
 
 def word_gains(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -81,13 +91,11 @@ def _term_counts(known: Broadcast):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = known.value
-        for batch in batches:
-            found = [(np.empty(0, np.int64),) * 2]
-            for rows, words in hashed_words(batch.column("text").to_pylist() if len(hashes) else []):
-                places = np.minimum(np.searchsorted(hashes, words), len(hashes) - 1)
-                held = hashes[places] == words
-                found.append(np.unique(rows[held] * len(hashes) + places[held], return_counts=True))
-            held, counts = map(np.concatenate, zip(*found))
+        for batch in (part for whole in batches for part in small_parts(whole)):
+            rows, words = hashed_words(batch.column("text").to_pylist() if len(hashes) else [])
+            places = np.searchsorted(hashes[:-1], words)
+            held = hashes[places] == words if len(hashes) else places
+            held, counts = np.unique(rows[held] * len(hashes) + places[held], return_counts=True)
             rows, terms = np.divmod(held, max(len(hashes), 1))
             ends = pa.array(np.searchsorted(rows, np.arange(batch.num_rows + 1)), pa.int32())
             yield pa.RecordBatch.from_arrays(
@@ -168,7 +176,7 @@ def _vote(sent: Broadcast, votes: tuple[float, float], prior: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, examples, worth = sent.value.index, sent.value.labels, sent.value.worth
-        for batch in batches:
+        for batch in (whole.slice(first, 1_000) for whole in batches for first in range(0, whole.num_rows, 1_000)):
             scores, evidence = [], []
             queries = [(t, unit_vector(t, c, worth)) for t, c in zip(_lists(batch.column("terms")), _lists(batch.column("counts")))]
             for near in known.nearest(queries, NEIGHBOURS) if known else repeat([], len(queries)):

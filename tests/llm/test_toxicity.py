@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from monthstar.llm.toxicity import ExampleIndex, hashed_words, score_toxicity
+from monthstar.llm.toxicity import ExampleIndex, hashed_words, score_toxicity, small_parts
 
 
 @pytest.mark.parametrize("common", [0, 9, 256])
@@ -36,11 +37,13 @@ def test_index_finds_what_all_cosines_give(monkeypatch, common):
 def test_words_are_those_of_each_text():
     texts = [None, "", "  ", "It's  a-b A_B\tit", "Ünïted  İ", "x" * 3_000_000, "", "y it", "...", "it"]
     found = [[] for _ in texts]
-    for rows, words in hashed_words(texts):
-        for row, word in zip(rows, words.tolist()):
-            found[row].append(word)
+    for row, word in zip(*hashed_words(texts)):
+        found[row].append(word)
     assert [len(f) for f in found] == [0, 0, 0, 7, 2, 1, 0, 2, 0, 1]
     it, s, a, b, a2, b2, it2 = found[3]
+    parts = list(small_parts(pa.record_batch({"text": texts}), 10))
+    assert [x for part in parts for x in part.column(0).to_pylist()] == texts
+    assert all(part.num_rows == 1 or sum(len((x or "").encode()) for x in part.column(0).to_pylist()) <= 10 for part in parts)
     assert (it, a, b) == (it2, a2, b2) and len({it, s, a, b}) == 4 and found[7][1] == found[9][0] == it
 
 
