@@ -32,13 +32,10 @@ def build_lookup(landing: DataFrame, label_col: str, key_name: str) -> DataFrame
                          label_col, "first_month")
 
 
-def grow_lookup(lookup: DataFrame, month_rows: DataFrame, label_col: str,
-                key_name: str, month: dt.date) -> DataFrame:
-    """Add one month's unseen labels to ``lookup`` (the previous month's state)."""
+def new_members(lookup: DataFrame, month_rows: DataFrame, label_col: str, key_name: str,
+                month: dt.date, members: int) -> DataFrame:
+    """A month's labels that ``lookup`` lacks, with keys after those of its ``members``."""
     labels = month_rows.where(F.col(label_col).isNotNull()).select(label_col).distinct()
     new = labels.join(lookup.select(label_col), label_col, "left_anti")
-    top = lookup.agg(F.max(key_name)).first()[0] or 0
-    order = Window.orderBy(label_col)
-    added = new.select((F.lit(int(top)) + F.row_number().over(order)).cast("int").alias(key_name),
-                       label_col, F.lit(month).alias("first_month"))
-    return lookup.select(key_name, label_col, "first_month").unionByName(added)
+    return new.select((F.lit(members) + F.row_number().over(Window.orderBy(label_col))).cast("int").alias(key_name),
+                      label_col, F.lit(month).alias("first_month"))

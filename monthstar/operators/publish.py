@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthstar.functions.dates import OPEN_END
@@ -96,20 +96,32 @@ def publish_all(conformed: DataFrame, key: str = "customer_id", run_col: str = "
             .drop("_is_peak"))
 
 
-def publish_batch(mart: DataFrame, batch: DataFrame, key: str = "customer_id") -> DataFrame:
-    """One run's publish onto the stored mart (no key check; see ``refused_runs``).
+def publish_batch(latest: DataFrame, batch: DataFrame, key: str = "customer_id") -> DataFrame:
+    """One run's publish, from the rows that it may still change.
 
-    Closes, for each customer in ``batch``, the published version with the
-    latest ``valid_from``, then appends the batch rows open-ended.
+    ``latest`` holds, with the flag ``is_latest``, each customer's version with the greatest
+    ``valid_from``, and beside these any others still open.  Returns all of them and the
+    batch as they are after the run, with ``state`` ``latest`` or, for rows that no run will
+    change or report as current again, ``settled``.  ``repeats`` marks batch rows whose key is
+    published already: if there are any, the run must be refused.  (A version never starts on
+    the day of an older one that is not the latest: it starts on its run date or, if it is the
+    customer's first, on the join date.)
     """
-    latest = mart.groupBy(F.col(key).alias("_closer_key")).agg(
-        F.max("valid_from").alias("_target"))
-    starts = batch.select(F.col(key).alias("_closer_key"),
-                          F.date_sub("valid_from", 1).alias("_closed_to"))
-    closing = latest.join(starts, "_closer_key", "inner")
-    updated = (mart.join(closing, (F.col(key) == F.col("_closer_key"))
-                         & (F.col("valid_from") == F.col("_target")), "left")
-               .withColumn("valid_to", F.coalesce("_closed_to", "valid_to"))
-               .drop("_closer_key", "_target", "_closed_to"))
-    return updated.select(*mart.columns).unionByName(
-        batch.withColumn("valid_to", F.lit(OPEN_END)).select(*mart.columns))
+    columns = batch.columns
+    tips = latest.where("is_latest").select(F.col(key).alias("_key"), F.struct(*columns).alias("_old"))
+    new = batch.select(F.col(key).alias("_key"), F.struct(*columns).alias("_new"))
+    known, present = F.col("_old").isNotNull(), F.col("_new").isNotNull()
+    later = F.col("_new.valid_from") > F.col("_old.valid_from")
+
+    def row(source: str, valid_to: Column, is_latest: Column, repeats: Column) -> Column:
+        return F.struct(*((valid_to if c == "valid_to" else F.col(f"{source}.{c}")).alias(c) for c in columns),
+                        is_latest.alias("is_latest"), repeats.alias("repeats"))
+
+    closed_to = F.when(present, F.date_sub("_new.valid_from", 1)).otherwise(F.col("_old.valid_to"))
+    rows = F.array_compact(F.array(
+        F.when(known, row("_old", closed_to, ~present | ~later, F.lit(False))),
+        F.when(present, row("_new", F.lit(OPEN_END), ~known | later, known & F.col("_new.valid_from").eqNullSafe(F.col("_old.valid_from"))))))
+    merged = tips.join(new, "_key", "full").select(F.inline(rows))
+    others = latest.where("not is_latest").select(*columns, "is_latest", F.lit(False).alias("repeats"))
+    open_or_latest = F.col("is_latest") | (F.col("valid_to") == F.lit(OPEN_END))
+    return merged.unionByName(others).withColumn("state", F.when(open_or_latest, "latest").otherwise("settled"))

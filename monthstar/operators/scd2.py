@@ -17,7 +17,8 @@ Version keys number versions in order of record date, then customer.
 once: because the current version always holds the values of the customer's
 latest staged row, a row opens a version exactly when it differs from the
 customer's previous staged row, which one window partitioned by customer
-finds.  ``apply_batch`` applies one run to a stored history.
+finds.  ``apply_batch`` applies one run to a stored history; ``merge_batch`` needs only
+its current versions, so closed ones are written once and never read again.
 """
 
 from __future__ import annotations
@@ -136,3 +137,29 @@ def apply_batch(history: DataFrame, batch: DataFrame, run_date: dt.date,
     top = history.agg(F.max("version_key")).first()[0] or 0
     added = _output(sequence_keys(fresh, [spec.key], "version_key", offset=int(top)), spec)
     return _output(closed, spec).unionByName(added), added
+
+
+def merge_batch(current: DataFrame, batch: DataFrame, run_date: dt.date, spec: HistorySpec) -> DataFrame:
+    """One run's staged rows merged into the current versions, with a ``state`` for each row.
+
+    ``current``: the version stays as it was; ``closed``: it ends on the day before the run;
+    ``new``: the run opens it, and its ``version_key`` is still null.  One join on the key,
+    and every version is written once.
+    """
+    old = current.select(F.col(spec.key).alias("_key"), F.struct(*current.columns).alias("_old"))
+    new = batch.select(F.col(spec.key).alias("_key"), F.struct(*batch.columns).alias("_new"))
+    known, present = F.col("_old").isNotNull(), F.col("_new").isNotNull()
+    opens = present & (~known | _differs([F.col(f"_old.{c}") for c in spec.tracked], [F.col(f"_new.{c}") for c in spec.tracked]))
+    closes = known & opens
+
+    def version(source: str, state: Column, **values: Column) -> Column:
+        names = ["version_key", *spec.columns, "valid_from", "valid_to", "is_current"]
+        return F.struct(state.alias("state"), *(values.get(n, F.col(f"{source}.{n}")).alias(n) for n in names))
+
+    kept = version("_old", F.when(closes, "closed").otherwise("current"), is_current=~closes,
+                   valid_to=F.when(closes, F.date_sub(F.lit(run_date), 1)).otherwise(F.col("_old.valid_to")))
+    opened = version("_new", F.lit("new"), version_key=F.lit(None).cast("bigint"), record_date=F.lit(run_date),
+                     valid_from=F.when(known, F.lit(run_date)).otherwise(F.col(f"_new.{spec.first_valid_from}")),
+                     valid_to=F.lit(OPEN_END), is_current=F.lit(True))
+    rows = F.array_compact(F.array(F.when(known, kept), F.when(opens, opened)))
+    return old.join(new, "_key", "full").select(F.inline(rows))

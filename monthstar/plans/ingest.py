@@ -106,6 +106,12 @@ def landing_rows(typed: DataFrame, rejected: DataFrame) -> DataFrame:
         *[F.col(c) for c in VALUE_COLUMNS], F.col("run_date").alias("record_date"))
 
 
+def delivery_fingerprints(chosen: DataFrame) -> dict[str, list]:
+    """For each month, how many deliveries are selected, and a hash of their paths and times."""
+    found = chosen.groupBy("month").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("path", "modified_at")).alias("of")).collect()
+    return {r.month.isoformat(): [r.n, r.of] for r in found}
+
+
 class Ingest:
     """The landing load of the selected deliveries, as lazy DataFrames.
 
@@ -145,6 +151,10 @@ class Ingest:
         """Rejected deliveries with their defect counts."""
         return delivery_defects(self.checks)
 
+    def fingerprint(self) -> dict[str, list]:
+        """For each month, how many deliveries were selected, and a hash of which ones."""
+        return delivery_fingerprints(self.chosen)
+
     def has_early_rows(self) -> bool:
         """Whether an accepted delivery holds a join date after its run date."""
         return not self.checks.where("early_rows > 0").join(self.rejected, "path", "left_anti").isEmpty()

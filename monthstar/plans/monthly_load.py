@@ -1,24 +1,21 @@
 """The monthly load: one run date through every layer, each step written before the next.
 
-Layout under a warehouse root folder (any Hadoop file system path):
-
-* ``landing/extract/record_month=...``      typed lines, one partition per month
-* ``quarantine/month=.../feed=.../delivery=...``  raw lines of deliveries its last run rejected
-* ``lookup/{plan,device}/as_of=<run>``       lookup state after each run
-* ``staged/{customer,subscription,usage}``   the run's month (replaced each run)
-* ``history/{customer,subscription}/as_of=<run>``  history after each run
-* ``conformed/{customer,subscription,usage}``      the run's rows (replaced each run)
-* ``mart/{customer,subscription}/as_of=<run>``     published dimensions after each run
-* ``mart/usage/record_month=...``           published facts, one partition per month
-* ``runs/run_date=...``                     what each completed run added
-
-Versioned tables are written as a new ``as_of`` folder per run and read from
-the previous completed run's folder, so a run never overwrites what it reads,
-a stopped run can simply be started again from its first step, and repeating
-the latest run date recomputes the same tables and keys.  Run dates must
-ascend: a date before the latest completed one, or another day of its month,
-is refused.  Every write is preceded by a validation gate.  A table that an earlier
-run must have written and that is gone stops the load; it never counts as empty.
+A run takes its month's deliveries through ingest, lookups, staging, history, conforming and
+publishing.  Rows are checked while they are written and count only once the whole run is
+committed (``plans.store``), so a stopped run is simply started again, and repeating the latest
+run date gives the same tables and keys.  Any other date that is not in a later month is
+refused.
+
+The tables of a warehouse, each read with ``WarehouseStore.table``:
+
+* ``landing``, ``quarantine`` (raw lines of rejected deliveries), ``staged/...``,
+  ``conformed/...`` and ``mart/usage``: one part per month;
+* ``lookup/...``: each run adds its new labels;
+* ``history/...``: closed versions are added to, current ones written anew, so a run reads
+  and writes as much as there are customers, however long the history grows;
+* ``mart/customer`` and ``mart/subscription``: likewise, with versions that no run will change
+  any more kept apart from the latest ones;
+* ``mart/totals``: each customer's figures over all published facts, for reports.
 """
 
 from __future__ import annotations
@@ -30,94 +27,31 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
 
 from monthstar import schemas
 from monthstar.functions.dates import CALENDAR_END, CALENDAR_START
 from monthstar.operators import conform as C
-from monthstar.operators.gates import BatchRefused, gate, gate_required
-from monthstar.operators.lookups import grow_lookup
-from monthstar.operators.publish import publish_batch, refused_runs
-from monthstar.operators.scd2 import CUSTOMER, SUBSCRIPTION, apply_batch
-from monthstar.plans import staging
+from monthstar.operators.gates import BatchRefused, gate
+from monthstar.operators.keys import sequence_keys
+from monthstar.operators.lookups import new_members
+from monthstar.operators.publish import publish_batch
+from monthstar.operators.scd2 import CUSTOMER, SUBSCRIPTION, HistorySpec, merge_batch
+from monthstar.plans import runs, staging
 from monthstar.plans.ingest import LANDING_COLUMNS, Ingest
+from monthstar.plans.store import Load, Part, RunRefused, WarehouseDamaged, WarehouseStore
 from monthstar.session import new_scratch_folder
-from monthstar.sources.drop_area import select_deliveries
+from monthstar.sources.drop_area import scheduled_run_dates
 from monthstar.sources.tables import read_drop_files, read_extract
 
 ITEMS = ("landing", "plan_lookup", "device_lookup", "customer_history",
          "subscription_history", "mart_customer", "mart_subscription", "mart_usage",
          "rejected_deliveries")
+STEPS = ("ingest", "lookups", "stage", "history", "conform", "publish")
 
 RUN_LOG_SCHEMA = "run_date date, item string, added bigint"
 
-
-class RunRefused(Exception):
-    """A run date that may not be loaded now."""
-
-
-class WarehouseDamaged(Exception):
-    """A stored table that earlier runs wrote is missing."""
-
-
-class WarehouseStore:
-    """Paths and reads of a stored warehouse."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, *parts: str) -> str:
-        return "/".join([self.root, *parts])
-
-    def read(self, schema: StructType | str, *parts: str) -> DataFrame:
-        """A stored table, or an empty one of ``schema`` when it was never written."""
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(*parts))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-
-    def exists(self, *parts: str) -> bool:
-        """Whether a folder of the warehouse exists, in any store that Hadoop reaches."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(*parts))
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-    def open(self) -> None:
-        """Begin the run log before the first table; raise when only the log is missing."""
-        if self.exists("runs"):
-            return
-        found = [t for t in ("landing", "lookup", "history", "mart") if self.exists(t)]
-        if found:
-            raise WarehouseDamaged(f"{self.root} holds {', '.join(found)} but no run log")
-        self.spark.createDataFrame([], "item string, added bigint").write.parquet(self.path("runs"))
-
-    def version(self, schema: StructType, table: str, run: dt.date | None) -> DataFrame:
-        """The table as the completed ``run`` left it; empty before the first run."""
-        if run is None:
-            return self.spark.createDataFrame([], schema)
-        part = f"as_of={run.isoformat()}"
-        if not self.exists(table, part, "_SUCCESS"):
-            raise WarehouseDamaged(f"{self.path(table, part)} is missing or incomplete")
-        return self.read(schema, table, part)
-
-    def write_version(self, df: DataFrame, table: str, run: dt.date) -> DataFrame:
-        path = self.path(table, f"as_of={run.isoformat()}")
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def replace(self, df: DataFrame, table: str) -> DataFrame:
-        path = self.path(table)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def replace_month(self, df: DataFrame, table: str, month: dt.date) -> None:
-        """Write one month's partition of a month-partitioned table, replacing only it."""
-        part = self.path(table, f"record_month={month.isoformat()}")
-        df.drop("record_month").write.mode("overwrite").parquet(part)
-
-    def completed_runs(self) -> list[dt.date]:
-        log = self.read(RUN_LOG_SCHEMA, "runs")
-        return sorted(r[0] for r in log.select("run_date").distinct().collect() if r[0])
+#: New versions that one task numbers, about.
+_NUMBERED_AT_ONCE = 1_000_000
 
 
 def concurrently(steps: dict[str, Callable[[], object]]) -> dict[str, object]:
@@ -132,29 +66,145 @@ def concurrently(steps: dict[str, Callable[[], object]]) -> dict[str, object]:
         return {name: f.result() for name, f in futures.items()}
 
 
-def count_rows(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, int]:
-    """Row counts of several written tables, gathered by one job."""
-    if not tables:
-        return {}
-    parts = [df.agg(F.count("*").alias("n")).select(F.lit(name).alias("item"), "n")
-             for name, df in tables.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return {r.item: int(r.n) for r in union.collect()}
-
-
-def check_run_order(done: list[dt.date], run_date: dt.date) -> dt.date | None:
-    """The previous completed run for ``run_date``; raises when the date is refused."""
-    if not done:
-        return None
-    latest = done[-1]
-    if run_date == latest:
-        earlier = [d for d in done if d < latest]
-        return earlier[-1] if earlier else None
-    if (run_date.year, run_date.month) > (latest.year, latest.month):
-        return latest
-    raise RunRefused(f"run date {run_date} is not later than the loaded month of {latest}")
+def _columns(schema: StructType) -> list[str]:
+    return [f.name for f in schema.fields]
+
+
+class MonthLoad:
+    """The steps of one run.  Each writes its tables and leaves what the next one reads."""
+
+    def __init__(self, store: WarehouseStore, ingest: Ingest, run_date: dt.date) -> None:
+        self.store, self.source, self.run_date = store, ingest, run_date
+        self.load = Load(store, run_date)
+        self.month = run_date.replace(day=1)
+        self.added = dict.fromkeys(ITEMS, 0)
+        #: Rows that the calendar kept from being conformed, and the revenue of published facts.
+        self.figures: dict[str, object] = {"revenue": "0"}
+        self._fresh: dict[str, Part] = {}
+        self._conformed: dict[str, Part] = {}
+
+    def _write(self, df: DataFrame, table: str, schema: StructType, **options) -> tuple[Part, dict]:
+        parts, found = self.load.write(df.select(*_columns(schema)), table, _columns(schema), **options)
+        return parts[""], found
+
+    def ingest(self) -> None:
+        rejected = self.source.rejected.count()
+        if rejected:
+            lines = self.source.quarantined_lines()
+            self.load.add("quarantine", *self.load.write(lines, "quarantine", ["source_path"])[0].values())
+        batch = self.source.landing.withColumn("record_date", F.lit(self.run_date)).select(*LANDING_COLUMNS)
+        parts, _ = self.load.write(batch, "landing", ["user_id", "record_date"])
+        # All later tables hold a row or less for each of these, so their keys can't repeat either.
+        gate(self.store.read(schemas.LANDING, list(parts.values())), "landing", ["user_id"])
+        self.load.add("landing", *parts.values())
+        self._landed = [p for p in parts.values() if p.rows]
+        self.added |= {"landing": parts[""].rows, "rejected_deliveries": rejected}
+
+    def _landing(self) -> DataFrame:
+        return self.store.read(schemas.LANDING, self._landed)
+
+    def lookups(self) -> None:
+        def grow(table: str, label: str, schema: StructType) -> None:
+            members = self.load.rows(f"lookup/{table}")
+            new = new_members(self.load.table(f"lookup/{table}", schema), self._landing(), label, f"{table}_key", self.month, members)
+            part, _ = self._write(new, f"lookup/{table}", schema)
+            self.load.add(f"lookup/{table}", part)
+            self.added[f"{table}_lookup"] = part.rows
+        concurrently({"plan": lambda: grow("plan", "subscription_type", schemas.PLAN_LOOKUP),
+                      "device": lambda: grow("device", "device", schemas.DEVICE_LOOKUP)})
+
+    def stage(self) -> None:
+        def write(table: str, rows: DataFrame, schema: StructType) -> Part:
+            part, _ = self._write(rows, f"staged/{table}", schema)
+            self.load.add(f"staged/{table}", part)
+            return part
+        self._staged = concurrently({
+            "customer": lambda: write("customer", staging.stage_customer(self._landing()), schemas.STAGED_CUSTOMER),
+            "subscription": lambda: write("subscription", staging.stage_subscription(self._landing()), schemas.STAGED_SUBSCRIPTION),
+            "usage": lambda: write("usage", staging.stage_usage(self._landing()), schemas.STAGED_USAGE)})
+
+    def history(self) -> None:
+        def merge(table: str, spec: HistorySpec, staged: StructType, schema: StructType) -> None:
+            name = f"history/{table}"
+            merged = merge_batch(self.load.table(f"{name}/current", schema), self.store.read(staged, [self._staged[table]]), self.run_date, spec)
+            parts, _ = self.load.write(merged, name, [c for c in _columns(schema) if c != "version_key"],
+                                       split={"state": ["current", "closed", "new"]})
+            new = self.store.read(schema, [parts["new"]]).drop("version_key")
+            keyed = sequence_keys(new, [spec.key], "version_key", offset=self.load.rows(name),
+                                  partitions=1 + parts["new"].rows // _NUMBERED_AT_ONCE)
+            self._fresh[table], _ = self._write(keyed, f"{name}/numbered", schema)
+            self.load.add(f"{name}/closed", parts["closed"])
+            self.load.add(f"{name}/current", parts["current"], self._fresh[table], replace=True)
+            self.added[f"{table}_history"] = parts["new"].rows
+        concurrently({
+            "customer": lambda: merge("customer", CUSTOMER, schemas.STAGED_CUSTOMER, schemas.CUSTOMER_HISTORY),
+            "subscription": lambda: merge("subscription", SUBSCRIPTION, schemas.STAGED_SUBSCRIPTION, schemas.SUBSCRIPTION_HISTORY)})
+
+    def conform(self) -> None:
+        days = C.CalendarRange(CALENDAR_START, CALENDAR_END)
+        fresh = lambda table, schema: self.store.read(schema, [self._fresh[table]])
+
+        def write(table: str, rows: DataFrame, schema: StructType, source: Part, **options) -> None:
+            self._conformed[table], found = self._write(rows, f"conformed/{table}", schema, **options)
+            self.load.add(f"conformed/{table}", self._conformed[table])
+            self.figures[f"{table}_dropped"] = source.rows - self._conformed[table].rows
+            if found.get("revenue") is not None:
+                self.figures["revenue"] = str(found["revenue"])
+        concurrently({
+            "customer": lambda: write("customer", C.conform_versions(
+                fresh("customer", schemas.CUSTOMER_HISTORY), days, C.CUSTOMER_COLUMNS), schemas.CONFORMED_CUSTOMER, self._fresh["customer"]),
+            "subscription": lambda: write("subscription", C.conform_versions(
+                fresh("subscription", schemas.SUBSCRIPTION_HISTORY), days, C.SUBSCRIPTION_COLUMNS,
+                plan=self.load.table("lookup/plan", schemas.PLAN_LOOKUP), device=self.load.table("lookup/device", schemas.DEVICE_LOOKUP)),
+                schemas.CONFORMED_SUBSCRIPTION, self._fresh["subscription"]),
+            "usage": lambda: write("usage", C.conform_usage(self.store.read(schemas.STAGED_USAGE, [self._staged["usage"]]), days),
+                                   schemas.CONFORMED_USAGE, self._staged["usage"], measures={"revenue": F.sum("monthly_revenue")})})
+
+    def publish(self) -> None:
+        def dimension(table: str, schema: StructType) -> None:
+            name, batch = f"mart/{table}", self._conformed[table]
+            if not batch.rows:
+                return
+            merged = publish_batch(self.load.table(f"{name}/latest", latest_rows(schema)), self.store.read(schema, [batch]))
+            parts, found = self.load.write(merged, name, _columns(schema), split={"state": ["latest", "settled"]},
+                                           measures={"repeats": F.count_if("repeats")}, unstored=("repeats",))
+            if not found["repeats"]:  # else the run is refused whole, and the table stays as it was
+                self.load.add(f"{name}/latest", parts["latest"], replace=True)
+                self.load.add(f"{name}/settled", parts["settled"])
+                self.added[f"mart_{table}"] = batch.rows
+
+        def facts() -> None:
+            batch = self._conformed["usage"]
+            self.load.add("mart/usage", batch)  # the conformed rows as they are
+            self.added["mart_usage"] = batch.rows
+            if batch.rows:
+                totals = add_totals(self.load.table("mart/totals", schemas.CUSTOMER_TOTALS), self.store.read(schemas.CONFORMED_USAGE, [batch]))
+                self.load.add("mart/totals", self._write(totals, "mart/totals", schemas.CUSTOMER_TOTALS)[0], replace=True)
+        concurrently({"customer": lambda: dimension("customer", schemas.CONFORMED_CUSTOMER),
+                      "subscription": lambda: dimension("subscription", schemas.CONFORMED_SUBSCRIPTION), "usage": facts})
+
+    def run(self, stop_after: str | None = None) -> dict[str, int]:
+        """All steps, then the commit; ``stop_after`` ends the run early, as an interruption would."""
+        for step in STEPS:
+            if step == "ingest" or self._landed:
+                getattr(self, step)()
+            if step == stop_after:
+                return self.added
+        self.load.commit(added=self.added, figures=self.figures, deliveries=self.source.fingerprint())
+        return self.added
+
+
+def latest_rows(schema: StructType) -> StructType:
+    """Schema of the latest versions of a published dimension."""
+    return StructType([*schema.fields]).add("is_latest", "boolean")
+
+
+def add_totals(totals: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each customer's totals with another month's facts added."""
+    sharing = (F.col("active_profiles") > F.col("household_profile_ind")).cast("long")
+    month = facts.withColumns({"facts": F.lit(1), "sharing_rows": sharing}).select(*_columns(schemas.CUSTOMER_TOTALS))
+    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schemas.CUSTOMER_TOTALS.fields[1:]]
+    return totals.unionByName(month).groupBy("customer_id").agg(*sums)
 
 
 def run_month(spark: SparkSession, store: WarehouseStore, extract: DataFrame,
@@ -164,142 +214,31 @@ def run_month(spark: SparkSession, store: WarehouseStore, extract: DataFrame,
 
     ``stop_after`` (a step name) ends the run early, as an interrupted run would.
     """
-    store.open()
-    prev = check_run_order(store.completed_runs(), run_date)
-    month = run_date.replace(day=1)
-    added: dict[str, int] = {}
-
-    # ingest ------------------------------------------------------------------
-    ing = Ingest(extract, listing, month=month)
-    # Replaced whole on every run, so that repaired deliveries leave it.
-    (ing.quarantined_lines().drop("month")
-     .withColumn("feed", F.regexp_extract("source_path", r"([^/]*)/[^/]+$", 1))
-     .withColumn("delivery", F.regexp_extract("source_path", r"([^/]+)$", 1))
-     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("feed", "delivery")
-     .parquet(store.path("quarantine", f"month={month.isoformat()}")))
-    batch = ing.landing.withColumn("record_date", F.lit(run_date)).select(*LANDING_COLUMNS)
-    gate(batch, "landing", ["user_id", "record_date"], ["user_id", "record_date"])
-    store.replace_month(batch, "landing/extract", month)
-    landing = store.read(schemas.LANDING, "landing/extract", f"record_month={month.isoformat()}")
-    counts = {"landing": landing}
-    added["rejected_deliveries"] = ing.rejected.count()
-    if stop_after == "ingest":
-        return added
-
-    # lookups -----------------------------------------------------------------
-    def grow(table: str, label: str, key: str, schema: StructType) -> DataFrame:
-        before = store.version(schema, f"lookup/{table}", prev)
-        grown = grow_lookup(before, landing, label, key, month)
-        gate(grown, f"{table} lookup", [label], [key, label])
-        return store.write_version(grown, f"lookup/{table}", run_date)
-
-    lookups = concurrently({
-        "plan": lambda: grow("plan", "subscription_type", "plan_key", schemas.PLAN_LOOKUP),
-        "device": lambda: grow("device", "device", "device_key", schemas.DEVICE_LOOKUP)})
-    for table, df in lookups.items():
-        counts[f"{table}_lookup"] = df.where(F.col("first_month") == F.lit(month))
-    if stop_after == "lookups":
-        return added
-
-    # stage -------------------------------------------------------------------
-    def stage(table: str, rows: DataFrame) -> DataFrame:
-        gate(rows, f"staged {table}", ["customer_id"], rows.columns)
-        return store.replace(rows, f"staged/{table}")
-
-    staged = concurrently({
-        "customer": lambda: stage("customer", staging.stage_customer(landing)),
-        "subscription": lambda: stage("subscription", staging.stage_subscription(landing)),
-        "usage": lambda: stage("usage", staging.stage_usage(landing))})
-    if stop_after == "stage":
-        return added
-
-    # history -----------------------------------------------------------------
-    def history(table: str, spec, schema: StructType) -> DataFrame:
-        before = store.version(schema, f"history/{table}", prev)
-        after, fresh = apply_batch(before, staged[table], run_date, spec)
-        # older versions carry earlier record dates, so the run's keys are unique
-        # in the whole history when they are unique among its new versions
-        gate(fresh, f"{table} history", ["customer_id"], fresh.columns)
-        written = store.write_version(after, f"history/{table}", run_date)
-        return written.where(F.col("record_date") == F.lit(run_date))
-
-    new_versions = concurrently({
-        "customer": lambda: history("customer", CUSTOMER, schemas.CUSTOMER_HISTORY),
-        "subscription": lambda: history("subscription", SUBSCRIPTION,
-                                        schemas.SUBSCRIPTION_HISTORY)})
-    for table, df in new_versions.items():
-        counts[f"{table}_history"] = df
-    if stop_after == "history":
-        return added
-
-    # conform -----------------------------------------------------------------
-    cal = C.CalendarRange(CALENDAR_START, CALENDAR_END)
-
-    def conform(table: str, rows: DataFrame) -> DataFrame:
-        gate_required(rows, f"conformed {table}", rows.columns)
-        return store.replace(rows, f"conformed/{table}")
-
-    conformed = concurrently({
-        "customer": lambda: conform(
-            "customer", C.conform_versions(new_versions["customer"], cal, C.CUSTOMER_COLUMNS)),
-        "subscription": lambda: conform(
-            "subscription", C.conform_versions(new_versions["subscription"], cal,
-                                               C.SUBSCRIPTION_COLUMNS, plan=lookups["plan"],
-                                               device=lookups["device"])),
-        "usage": lambda: conform("usage", C.conform_usage(staged["usage"], cal))})
-    if stop_after == "conform":
-        return added
-
-    # publish -----------------------------------------------------------------
-    def publish_dimension(table: str, schema: StructType, cols) -> DataFrame | None:
-        before = store.version(schema, f"mart/{table}", prev)
-        batch = conformed[table]
-        gate_required(batch, f"mart {table}", list(cols))
-        accepted = not refused_runs(batch, ["customer_id", "valid_from"], published=before)
-        after = publish_batch(before, batch) if accepted else before
-        store.write_version(after.select(*cols), f"mart/{table}", run_date)
-        return batch if accepted else None
-
-    def publish_facts() -> DataFrame | None:
-        facts = conformed["usage"]
-        fact_key = ["customer_id", "last_payment_date_key", "record_date_key"]
-        gate_required(facts, "mart usage", list(C.USAGE_COLUMNS))
-        # The key holds the record date, and the run replaces its whole month.
-        if refused_runs(facts, fact_key):
-            return None
-        store.replace_month(facts, "mart/usage", month)
-        return facts
-
-    published_rows = concurrently({
-        "mart_customer": lambda: publish_dimension("customer", schemas.CONFORMED_CUSTOMER,
-                                                   C.CUSTOMER_COLUMNS),
-        "mart_subscription": lambda: publish_dimension("subscription",
-                                                       schemas.CONFORMED_SUBSCRIPTION,
-                                                       C.SUBSCRIPTION_COLUMNS),
-        "mart_usage": publish_facts})
-    counts.update({k: v for k, v in published_rows.items() if v is not None})
-    added.update(count_rows(spark, counts))
-    added.update({item: 0 for item in ITEMS if item not in added})
-    if stop_after == "publish":
-        return added
-
-    log = spark.createDataFrame([(run_date, item, int(added[item])) for item in ITEMS],
-                                RUN_LOG_SCHEMA)
-    log.drop("run_date").write.mode("overwrite").parquet(
-        store.path("runs", f"run_date={run_date.isoformat()}"))
-    return added
+    return MonthLoad(store, Ingest(extract, listing, month=run_date.replace(day=1)), run_date).run(stop_after)
+
+
+def run_log(store: WarehouseStore) -> DataFrame:
+    """What each completed run added: nine rows a run date."""
+    rows = [(dt.date.fromisoformat(r["run_date"]), item, r["added"][item]) for r in store.state().runs for item in ITEMS]
+    return store.spark.createDataFrame(rows, RUN_LOG_SCHEMA)
 
 
 def monthly_load(spark: SparkSession, root: str, extract: DataFrame, listing: DataFrame,
                  run_dates: list[dt.date] | None = None) -> DataFrame:
-    """Run every month of the drop area (or ``run_dates``) in order; returns the run log."""
+    """Run every month of the years in the drop area (or ``run_dates``) in order; returns the run log."""
     store = WarehouseStore(spark, root)
-    if run_dates is None:
-        months = select_deliveries(listing).select("run_date").distinct().collect()
-        run_dates = sorted(r[0] for r in months)
-    for run_date in run_dates:
+    for run_date in run_dates or scheduled_run_dates(listing):
         run_month(spark, store, extract, listing, run_date)
-    return store.read(RUN_LOG_SCHEMA, "runs").select("run_date", "item", "added")
+    return run_log(store)
+
+
+def resume(spark: SparkSession, store: WarehouseStore, extract: DataFrame, listing: DataFrame,
+           load_runs: DataFrame) -> dt.date | None:
+    """Start the run that the log of requests shows as stopped or failed again, from its first step."""
+    stopped = runs.restart_after_stop(load_runs).first()
+    if stopped:
+        run_month(spark, store, extract, listing, stopped.run_date)
+    return stopped.run_date if stopped else None
 
 
 def monthly_load_over_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,5 +250,5 @@ def monthly_load_over_folder(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_load(spark, root, read_extract(spark, folder), read_drop_files(spark, folder))
 
 
-__all__ = ["BatchRefused", "RunRefused", "WarehouseDamaged", "WarehouseStore", "monthly_load",
-           "monthly_load_over_folder", "run_month", "check_run_order"]
+__all__ = ["BatchRefused", "MonthLoad", "RunRefused", "WarehouseDamaged", "WarehouseStore", "monthly_load",
+           "monthly_load_over_folder", "resume", "run_log", "run_month"]

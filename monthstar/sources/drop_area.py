@@ -12,6 +12,8 @@ contents, so selecting deliveries costs one pass over a small table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +61,12 @@ def select_deliveries(listing: DataFrame) -> DataFrame:
                     "superseded"))
 
 
+def scheduled_run_dates(listing: DataFrame) -> list[dt.date]:
+    """The 28th of every month in the years for which the drop area holds deliveries, in order."""
+    years = select_deliveries(listing).select(F.year("month").alias("year")).distinct().collect()
+    return [dt.date(year, month, RUN_DAY) for year in sorted(r.year for r in years) for month in range(1, 13)]
+
+
 def line_counts(extract: DataFrame) -> DataFrame:
     """Number of extract lines per ``source_path`` (partial aggregation, one small result)."""
     return extract.groupBy("source_path").agg(F.count("*").alias("lines"))

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from monthstar import schemas
 from monthstar.operators.gates import gate
 from monthstar.operators.scd2 import CUSTOMER, apply_batch
-from monthstar.plans.monthly_load import WarehouseStore
+from monthstar.streaming.folders import FolderStore
 
 MANIFEST_SCHEMA = "run_date date, path string"
 APPLIED_SCHEMA = "run_date date, versions bigint"
@@ -37,7 +37,7 @@ class HistoryBatchApplier:
 
     def __init__(self, spark: SparkSession, store_root: str):
         self.spark = spark
-        self.store = WarehouseStore(spark, store_root)
+        self.store = FolderStore(spark, store_root)
 
     def applied(self) -> list[dt.date]:
         log = self.store.read(APPLIED_SCHEMA, "history", "applied")
