@@ -15,7 +15,8 @@ The tables of a warehouse, each read with ``WarehouseStore.table``:
   and writes as much as there are customers, however long the history grows;
 * ``mart/customer`` and ``mart/subscription``: likewise, with versions that no run will change
   any more kept apart from the latest ones;
-* ``mart/totals``: each customer's figures over all published facts, for reports.
+* ``mart/totals``: each customer's figures over all published facts, for reports;
+* ``reports``: the business reports after each run, if they are wanted.
 """
 
 from __future__ import annotations
@@ -23,13 +24,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from monthstar import schemas
-from monthstar.functions.dates import CALENDAR_END, CALENDAR_START
+from monthstar.functions.dates import CALENDAR_END, CALENDAR_START, OPEN_END, utc_date
 from monthstar.operators import conform as C
 from monthstar.operators.gates import BatchRefused, gate
 from monthstar.operators.keys import sequence_keys
@@ -37,10 +39,12 @@ from monthstar.operators.lookups import new_members
 from monthstar.operators.publish import publish_batch
 from monthstar.operators.scd2 import CUSTOMER, SUBSCRIPTION, HistorySpec, merge_batch
 from monthstar.plans import runs, staging
-from monthstar.plans.ingest import LANDING_COLUMNS, Ingest
+from monthstar.plans.ingest import LANDING_COLUMNS, Ingest, delivery_fingerprints
+from monthstar.plans.reports import business_reports
 from monthstar.plans.store import Load, Part, RunRefused, WarehouseDamaged, WarehouseStore
-from monthstar.session import new_scratch_folder
-from monthstar.sources.drop_area import scheduled_run_dates
+from monthstar.session import new_scratch_folder, write_to_scratch
+from monthstar.sources.csv_extract import list_drop_folder, read_deliveries
+from monthstar.sources.drop_area import scheduled_run_dates, select_deliveries
 from monthstar.sources.tables import read_drop_files, read_extract
 
 ITEMS = ("landing", "plan_lookup", "device_lookup", "customer_history",
@@ -73,13 +77,14 @@ def _columns(schema: StructType) -> list[str]:
 class MonthLoad:
     """The steps of one run.  Each writes its tables and leaves what the next one reads."""
 
-    def __init__(self, store: WarehouseStore, ingest: Ingest, run_date: dt.date) -> None:
+    def __init__(self, store: WarehouseStore, ingest: Ingest, run_date: dt.date, reports: bool = False) -> None:
         self.store, self.source, self.run_date = store, ingest, run_date
         self.load = Load(store, run_date)
         self.month = run_date.replace(day=1)
         self.added = dict.fromkeys(ITEMS, 0)
         #: Rows that the calendar kept from being conformed, and the revenue of published facts.
         self.figures: dict[str, object] = {"revenue": "0"}
+        self.steps = STEPS + ("report",) * reports
         self._fresh: dict[str, Part] = {}
         self._conformed: dict[str, Part] = {}
 
@@ -183,10 +188,19 @@ class MonthLoad:
         concurrently({"customer": lambda: dimension("customer", schemas.CONFORMED_CUSTOMER),
                       "subscription": lambda: dimension("subscription", schemas.CONFORMED_SUBSCRIPTION), "usage": facts})
 
+    def report(self) -> None:
+        """Six reports on what is stored now, whether or not the run has added to it."""
+        current = lambda table, schema: self.load.table(f"mart/{table}/latest", schema).where(F.col("valid_to") == F.lit(OPEN_END))
+        rows = business_reports(self.load.table("mart/totals", schemas.CUSTOMER_TOTALS), current("customer", schemas.CONFORMED_CUSTOMER),
+                                current("subscription", schemas.CONFORMED_SUBSCRIPTION))
+        parts, _ = self.load.write(rows.withColumn("run_date", F.lit(self.run_date)).select(*_columns(schemas.REPORTS)),
+                                   "reports", ["report", "measure", "value"])
+        self.load.add("reports", *parts.values())
+
     def run(self, stop_after: str | None = None) -> dict[str, int]:
         """All steps, then the commit; ``stop_after`` ends the run early, as an interruption would."""
-        for step in STEPS:
-            if step == "ingest" or self._landed:
+        for step in self.steps:
+            if step in ("ingest", "report") or self._landed:
                 getattr(self, step)()
             if step == stop_after:
                 return self.added
@@ -209,12 +223,48 @@ def add_totals(totals: DataFrame, facts: DataFrame) -> DataFrame:
 
 def run_month(spark: SparkSession, store: WarehouseStore, extract: DataFrame,
               listing: DataFrame, run_date: dt.date,
-              stop_after: str | None = None) -> dict[str, int]:
+              stop_after: str | None = None, reports: bool = False) -> dict[str, int]:
     """Load one run date through every step; returns rows added per item.
 
-    ``stop_after`` (a step name) ends the run early, as an interrupted run would.
+    ``stop_after`` (a step name) ends the run early, as an interrupted run would.  With
+    ``reports`` the business reports are stored too.
+    """
+    return MonthLoad(store, Ingest(extract, listing, month=run_date.replace(day=1)), run_date, reports).run(stop_after)
+
+
+def load_drop_folder(spark: SparkSession, root: str, drop_root: str, run_date: dt.date) -> dict[str, int]:
+    """Take a folder of CSV deliveries through every layer for one run date; accounts for every line.
+
+    Loads the month's newest delivery of each feed into the warehouse at ``root``.  Of the
+    ``files`` and ``lines`` that arrived, lines were ``rejected`` with their whole delivery,
+    ``keyless`` or ``landed``; ``..._dropped`` rows have a date outside the calendar.
+    """
+    listing, month = list_drop_folder(spark, drop_root), run_date.replace(day=1)
+    paths = [r.path for r in select_deliveries(listing).where(F.col("month") == F.lit(month)).select("path").collect()]  # one a feed
+    source = Ingest(write_to_scratch(read_deliveries(spark, drop_root, paths), "raw-lines"), listing, month)
+    sums = {"files": F.count("*"), "lines": F.sum("lines"), "rejected": F.sum(F.when(~F.col("accepted"), F.col("lines"))),
+            "keyless": F.sum(F.when(F.col("accepted"), F.col("keyless"))), "landed": F.sum("loaded")}
+    account = source.delivery_load_summary().agg(*(total.alias(name) for name, total in sums.items())).first().asDict()
+    run = MonthLoad(WarehouseStore(spark, root), source, run_date)
+    added = run.run()
+    dropped = {f"{item}_dropped": run.figures.get(f"{table}_dropped", 0)
+               for item, table in (("customers", "customer"), ("subscriptions", "subscription"), ("facts", "usage"))}
+    return {name: n or 0 for name, n in account.items()} | dropped | {"facts_published": added["mart_usage"]}
+
+
+def restate_late_months(spark: SparkSession, store: WarehouseStore, extract: DataFrame, listing: DataFrame) -> list[dt.date]:
+    """Load months again whose chosen deliveries have changed since their run, and all later ones.
+
+    The warehouse first returns to its state before the earliest of them; runs before that
+    keep their rows and keys.  Returns the run dates loaded again, in order.
     """
-    return MonthLoad(store, Ingest(extract, listing, month=run_date.replace(day=1)), run_date).run(stop_after)
+    now = delivery_fingerprints(select_deliveries(listing))
+    month = lambda run: f"{run['run_date'][:7]}-01"
+    changed = [run["run_date"] for run in store.state().runs if run["deliveries"].get(month(run)) != now.get(month(run))]
+    again = store.restore(dt.date.fromisoformat(min(changed))) if changed else []
+    for run_date in again:
+        run_month(spark, store, extract, listing, run_date)
+    return again
 
 
 def run_log(store: WarehouseStore) -> DataFrame:
@@ -224,11 +274,11 @@ def run_log(store: WarehouseStore) -> DataFrame:
 
 
 def monthly_load(spark: SparkSession, root: str, extract: DataFrame, listing: DataFrame,
-                 run_dates: list[dt.date] | None = None) -> DataFrame:
+                 run_dates: list[dt.date] | None = None, reports: bool = False) -> DataFrame:
     """Run every month of the years in the drop area (or ``run_dates``) in order; returns the run log."""
     store = WarehouseStore(spark, root)
     for run_date in run_dates or scheduled_run_dates(listing):
-        run_month(spark, store, extract, listing, run_date)
+        run_month(spark, store, extract, listing, run_date, reports=reports)
     return run_log(store)
 
 
@@ -250,5 +300,37 @@ def monthly_load_over_folder(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_load(spark, root, read_extract(spark, folder), read_drop_files(spark, folder))
 
 
-__all__ = ["BatchRefused", "MonthLoad", "RunRefused", "WarehouseDamaged", "WarehouseStore", "monthly_load",
-           "monthly_load_over_folder", "resume", "run_log", "run_month"]
+def reports_over_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The business reports as they stood after each month's load of ``folder``."""
+    root = new_scratch_folder(spark, "warehouse")
+    monthly_load(spark, root, read_extract(spark, folder), read_drop_files(spark, folder), reports=True)
+    return WarehouseStore(spark, root).table("reports", schemas.REPORTS)
+
+
+RESTATED_SCHEMA = "run_date date, rebuilt boolean, " + ", ".join(
+    f"{figure}_{when} {'decimal(20,2)' if figure == 'revenue' else 'long'}"
+    for figure in ("customer_versions", "subscription_versions", "facts", "revenue") for when in ("before", "after"))
+
+
+def late_months_over_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's figures before and after late deliveries of ``folder`` were taken in.
+
+    Every run first sees only the files that had arrived by the end of its run date.
+    """
+    store = WarehouseStore(spark, new_scratch_folder(spark, "warehouse"))
+    extract, listing = read_extract(spark, folder), read_drop_files(spark, folder)
+    for run_date in scheduled_run_dates(listing):
+        run_month(spark, store, extract, listing.where(utc_date(F.col("modified_at")) <= F.lit(run_date)), run_date)
+    before = store.state().runs
+    again = restate_late_months(spark, store, extract, listing)
+
+    def figures(run: dict) -> list:
+        return [run["added"]["customer_history"], run["added"]["subscription_history"], run["added"]["mart_usage"], Decimal(run["figures"]["revenue"])]
+    rows = [(day := dt.date.fromisoformat(old["run_date"]), day in again, *(x for pair in zip(figures(old), figures(new)) for x in pair))
+            for old, new in zip(before, store.state().runs)]
+    return spark.createDataFrame(rows, RESTATED_SCHEMA)
+
+
+__all__ = ["BatchRefused", "MonthLoad", "RunRefused", "WarehouseDamaged", "WarehouseStore", "late_months_over_folder",
+           "load_drop_folder", "monthly_load", "monthly_load_over_folder", "reports_over_folder", "restate_late_months",
+           "resume", "run_log", "run_month"]

@@ -15,6 +15,7 @@ rows) from landing in one task.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -118,6 +119,32 @@ def viewing_by_birth_band(usage: DataFrame, current_customer: DataFrame,
     return _viewing(star, "birth_band")
 
 
+def business_reports(totals: DataFrame, current_customer: DataFrame, current_subscription: DataFrame) -> DataFrame:
+    """Six reports as one table: ``report``, the labels it has, ``measure`` and ``value``.
+
+    ``totals`` holds each customer's figures over all facts.  Sums of these give what sums of
+    the facts would, at the cost of a row for each customer.
+    """
+    sharing = (totals.where("sharing_rows > 0").join(current_customer.select("customer_id", "country"), "customer_id")
+               .groupBy("country").agg(F.sum("sharing_rows").alias("sharing_rows")))
+    found = {
+        "top_revenue_country": top_revenue_country(totals, current_customer),
+        "popular_plan_by_country": popular_plan_by_country(current_subscription, current_customer),
+        "top_sharing_country_by_count": top_rows(sharing, [F.desc("sharing_rows"), F.asc("country")], 1),
+        "top_sharing_country_by_excess": top_sharing_country_by_excess(totals, current_customer),
+        "viewing_by_birth_year": viewing_by_birth_year(totals, current_customer, current_subscription),
+        "viewing_by_birth_band": viewing_by_birth_band(totals, current_customer, current_subscription)}
+    labels = {"country": "country", "birth_year": "birth", "birth_band": "birth", "subscription_type": "subscription_type", "device": "device"}
+
+    def rows(name: str, report: DataFrame) -> DataFrame:
+        own = {labels[c]: F.col(c).cast("string") for c in report.columns if c in labels}
+        figures = F.array(*(F.struct(F.lit(c).alias("measure"), F.col(c).cast("decimal(20,2)").alias("value"))
+                            for c in report.columns if c not in labels))
+        return report.select(F.lit(name).alias("report"), *(own.get(c, F.lit(None).cast("string")).alias(c)
+                                                            for c in ("country", "birth", "subscription_type", "device")), F.inline(figures))
+    return reduce(DataFrame.unionByName, (rows(name, report) for name, report in found.items()))
+
+
 def revenue_by_country_month(usage: DataFrame, current_customer: DataFrame) -> DataFrame:
     """Revenue and facts per record month and current country."""
     return (facts_with_current_customer(usage, current_customer)
