@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthstar.plans import quality, reports, retention, runs
+from monthstar.plans import churn, quality, reports, retention, runs
 from monthstar.schemas import LANDING
 from monthstar.plans.catalog import check_extract_columns, declare_tables
 from monthstar.plans.ingest import LANDING_COLUMNS, typed_lines
@@ -390,9 +390,9 @@ def read_extract_jdbc(spark: SparkSession, folder: str, url: str | None = None,
 # added reports ---------------------------------------------------------------
 
 def churned_customers_by_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers not seen in the last run, by the month, plan and country they were last seen with."""
+    """Customers not seen in the last month that landed, by the month, plan and country they were last seen with."""
     wh = _wh(spark, folder)
-    last_run = wh.run_dates.agg(F.max("run_date")).first()[0]
+    last_run = wh.landing.agg(F.max("record_date")).first()[0]  # a month without accepted lines tells nothing
     return reports.churned_customers_by_plan(wh.landing, last_run)
 
 
@@ -425,3 +425,8 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return retention.revenue_reconciliation(
         wh.scheduled_runs, wh.ingest.typed, typed_lines(wh.ingest.lines, keyed=False), wh.rejected,
         wh.mart_customer, wh.calendar_range)
+
+
+def churn_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each customer of the latest deliveries is to be gone from the next."""
+    return churn.churn_scores(_wh(spark, folder).ingest)
