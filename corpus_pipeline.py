@@ -41,13 +41,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, their texts without passages that occur earlier in the corpus."""
-    rest = remove_repeats(docs, as_text=True).where("n_removed > 0").select("doc_id", F.col("kept").alias("the rest")).distinct()
-    changed = docs.join(rest, "doc_id", "left")
-    changed = changed.withColumn("text", F.coalesce("the rest", "text"))
+    left = remove_repeats(docs, as_text=True, others=F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"),
+                                                              F.isnull("text").alias("has no text")))
+    columns = {c: F.col(f"others.`{c}`") for c in docs.columns if c != "text"} | {"text": F.when(~F.col("others.`has no text`"), F.col("kept"))}
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("the rest").isNull(), F.col("n_chars")).otherwise(F.length("text"))
-                                     .cast(docs.schema["n_chars"].dataType))
-    return changed.select(docs.columns)
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, F.length("kept")).otherwise(columns["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return left.select(*(columns[c].alias(c) for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,8 +24,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from monthstar.llm.hashing import SubstringHashes, by_size
 from monthstar.session import write_to_scratch
@@ -282,13 +283,13 @@ def _bucket_starts(sample: np.ndarray, most: int = 8192) -> Iterator[tuple[int,
 
 
 def _keep_rest(length: int, as_text: bool):
-    schema = pa.schema([("doc_id", pa.int64()), ("kept", pa.string() if as_text else pa.binary()), ("n_bytes", pa.int64()),
-                        ("n_removed", pa.int64()), ("n_spans", pa.int64())])
+    names = ["doc_id", "kept", "n_bytes", "n_removed", "n_spans", "others"]
+    kept_type = pa.string() if as_text else pa.binary()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc, text, spans in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "bytes", "spans"))):
+            rest: list[list] = [[], [], [], []]
+            for text, spans in zip(*(batch.column(c).to_pylist() for c in ("bytes", "spans"))):
                 text, pieces, at, n_spans = text or b"", [], 0, 0
                 reach = -1
                 for span in sorted((s["start"], s["start"] + s["windows"] + length - 1) for s in spans or ()):
@@ -298,20 +299,23 @@ def _keep_rest(length: int, as_text: bool):
                     reach = max(reach, span[1])
                 pieces.append(text[max(reach, 0):])
                 kept = b"".join(pieces)
-                rows.append((doc, kept.decode(errors="ignore") if as_text else kept, len(text), len(text) - len(kept), n_spans))
-            yield _table(schema, *zip(*rows)) if rows else _table(schema, *([] for _ in schema))
+                for column, value in zip(rest, (kept.decode(errors="ignore") if as_text else kept, len(text), len(text) - len(kept), n_spans)):
+                    column.append(value)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rest[0], kept_type), *(pa.array(c, pa.int64()) for c in rest[1:]),
+                                              batch.column("others")], names=names)
     return run
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100,
-                   as_text: bool = False) -> DataFrame:
+                   as_text: bool = False, others: Column | None = None) -> DataFrame:
     """What is left of each document without the bytes that occur earlier.
 
     Returns one row for each row of ``docs``: ``doc_id`` long, ``kept`` binary (the
     remaining UTF-8 bytes, joined; with ``as_text`` a string, without characters that a cut
     went through), ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs).  A null text counts as empty.  Texts shorter than ``length`` bytes stay
     as they are.  Rows that repeat an id with the same text get the same result each and
-    don't count as copies of each other.  Other columns are ignored, whatever their names.
+    don't count as copies of each other.  Other columns are ignored, whatever their names;
+    ``others``, perhaps a struct of some, is returned under that name if it is given.
     """
     if length <= GRAM:
         raise ValueError(f"length must be over {GRAM} bytes")
@@ -329,8 +333,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
               .mapInArrow(_compare_windows(length), "doc_id long, start long, windows long"))
     spans = (found.where("nth < 0").select("doc_id", "start", "windows").unionByName(shared)
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans")))
-    return texts.join(spans, "doc_id", "left").mapInArrow(
-        _keep_rest(length, as_text), f"doc_id long, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
+    whole = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.encode(F.col(text), "UTF-8").alias("bytes"),
+                        (F.lit(0) if others is None else others).alias("others"))
+    schema = (StructType().add("doc_id", "long").add("kept", "string" if as_text else "binary").add("n_bytes", "long")
+              .add("n_removed", "long").add("n_spans", "long").add(whole.schema["others"]))
+    left = whole.join(spans, "doc_id", "left").mapInArrow(_keep_rest(length, as_text), schema)
+    return left.drop("others") if others is None else left
 
 
 def repeats_removed(spark, sf_dir: str) -> DataFrame:

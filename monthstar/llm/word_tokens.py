@@ -19,7 +19,8 @@ from tokenizers import Tokenizer
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 #: Words kept at once; the older half goes when they are more, and is encoded anew if met again.
-REMEMBERED = 800_000
+#: Spark keeps Python processes for later stages, and these words with them.
+REMEMBERED = 400_000
 #: Python also splits at these, the tokenizer does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Letters that are lower-cased one by one and never compose with others.
