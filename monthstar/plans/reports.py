@@ -248,12 +248,13 @@ def subscribers_by_plan_month(landing: DataFrame) -> DataFrame:
         F.sum("monthly_revenue").alias("revenue"))
 
 
-def approx_distinct_subscribers_by_country(staged_customer: DataFrame,
-                                           relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per country, with exact row counts."""
+def approx_distinct_subscribers_by_country(staged_customer: DataFrame) -> DataFrame:
+    """Estimate of distinct customers per country, with exact row counts.
+
+    Sketches of 2**14 places count small groups exactly and are within 2% beyond.
+    """
     return staged_customer.groupBy("country").agg(
-        F.approx_count_distinct("customer_id", relative_error).cast("double")
-        .alias("customers_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(14))).cast("double").alias("customers_estimate"),
         F.count("*").alias("row_count"))
 
 

@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from monthstar.functions.dates import OPEN_END
-from monthstar.operators.publish import publish_all, refused_runs
+from monthstar.operators.publish import publish_all, publish_batch, refused_runs
 
 D = dt.date
 SCHEMA = "customer_id bigint, country string, record_date date, valid_from date, valid_to date"
@@ -62,3 +64,20 @@ def test_repeat_within_a_run_is_refused(spark):
             (8, "Peru", D(2024, 3, 28), D(2024, 3, 28), OPEN_END)]
     df = spark.createDataFrame(rows, SCHEMA)
     assert refused_runs(df, ["customer_id", "valid_from"]) == [D(2024, 2, 28)]
+
+
+def test_run_by_run_needs_only_the_latest_versions(spark):
+    """A customer whose first version starts in the future keeps later ones open; a repeated key is reported."""
+    batch = spark.createDataFrame(ROWS, SCHEMA)
+    latest = batch.limit(0).withColumn("is_latest", F.lit(True))
+    settled, refused = [], []
+    for run in sorted({r[2] for r in ROWS}):
+        after = publish_batch(latest, batch.where(F.col("record_date") == F.lit(run))).collect()
+        if any(r.repeats for r in after):
+            refused.append(run)
+            continue
+        settled += [tuple(r)[:5] for r in after if r.state == "settled"]
+        latest = spark.createDataFrame([tuple(r)[:6] for r in after if r.state == "latest"], latest.schema)
+    assert refused == [D(2024, 6, 28)]
+    assert sorted(settled + [tuple(r)[:5] for r in latest.collect()]) == _sequential(ROWS)
+    assert all(r[4] != OPEN_END for r in settled)
