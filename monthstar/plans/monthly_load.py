@@ -16,7 +16,8 @@ The tables of a warehouse, each read with ``WarehouseStore.table``:
 * ``mart/customer`` and ``mart/subscription``: likewise, with versions that no run will change
   any more kept apart from the latest ones;
 * ``mart/totals``: each customer's figures over all published facts, for reports;
-* ``reports``: the business reports after each run, if they are wanted.
+* ``reports`` and ``changes``: the business reports after each run, and the customers whose
+  current record it changed, if they are wanted.
 """
 
 from __future__ import annotations
@@ -40,12 +41,12 @@ from monthstar.operators.publish import publish_batch
 from monthstar.operators.scd2 import CUSTOMER, SUBSCRIPTION, HistorySpec, merge_batch
 from monthstar.plans import runs, staging
 from monthstar.plans.ingest import LANDING_COLUMNS, Ingest, delivery_fingerprints
-from monthstar.plans.reports import business_reports
+from monthstar.plans.reports import business_reports, changed_records, current_customers
 from monthstar.plans.store import Load, Part, RunRefused, WarehouseDamaged, WarehouseStore
 from monthstar.session import new_scratch_folder, write_to_scratch
 from monthstar.sources.csv_extract import list_drop_folder, read_deliveries
 from monthstar.sources.drop_area import scheduled_run_dates, select_deliveries
-from monthstar.sources.tables import read_drop_files, read_extract
+from monthstar.sources.tables import read_drop_files, read_extract, read_load_runs
 
 ITEMS = ("landing", "plan_lookup", "device_lookup", "customer_history",
          "subscription_history", "mart_customer", "mart_subscription", "mart_usage",
@@ -77,14 +78,15 @@ def _columns(schema: StructType) -> list[str]:
 class MonthLoad:
     """The steps of one run.  Each writes its tables and leaves what the next one reads."""
 
-    def __init__(self, store: WarehouseStore, ingest: Ingest, run_date: dt.date, reports: bool = False) -> None:
+    def __init__(self, store: WarehouseStore, ingest: Ingest, run_date: dt.date, reports: bool = False,
+                 changes: bool = False) -> None:
         self.store, self.source, self.run_date = store, ingest, run_date
         self.load = Load(store, run_date)
         self.month = run_date.replace(day=1)
         self.added = dict.fromkeys(ITEMS, 0)
         #: Rows that the calendar kept from being conformed, and the revenue of published facts.
         self.figures: dict[str, object] = {"revenue": "0"}
-        self.steps = STEPS + ("report",) * reports
+        self.steps = STEPS + ("report",) * reports + ("hand_on",) * changes
         self._fresh: dict[str, Part] = {}
         self._conformed: dict[str, Part] = {}
 
@@ -190,17 +192,27 @@ class MonthLoad:
 
     def report(self) -> None:
         """Six reports on what is stored now, whether or not the run has added to it."""
-        current = lambda table, schema: self.load.table(f"mart/{table}/latest", schema).where(F.col("valid_to") == F.lit(OPEN_END))
-        rows = business_reports(self.load.table("mart/totals", schemas.CUSTOMER_TOTALS), current("customer", schemas.CONFORMED_CUSTOMER),
-                                current("subscription", schemas.CONFORMED_SUBSCRIPTION))
+        rows = business_reports(self.load.table("mart/totals", schemas.CUSTOMER_TOTALS), *self._current(self.load.tables))
         parts, _ = self.load.write(rows.withColumn("run_date", F.lit(self.run_date)).select(*_columns(schemas.REPORTS)),
                                    "reports", ["report", "measure", "value"])
         self.load.add("reports", *parts.values())
 
+    def _current(self, tables: dict[str, list[Part]]) -> list[DataFrame]:
+        """Current published versions of customers and of subscriptions."""
+        return [self.store.read(schema, tables.get(f"mart/{table}/latest", [])).where(F.col("valid_to") == F.lit(OPEN_END))
+                for table, schema in (("customer", schemas.CONFORMED_CUSTOMER), ("subscription", schemas.CONFORMED_SUBSCRIPTION))]
+
+    def hand_on(self) -> None:
+        """The customers whose current record is new or changed by this run, for systems that keep a copy."""
+        before, after = (current_customers(*self._current(tables)) for tables in (self.load.base.tables, self.load.tables))
+        rows = changed_records(before, after, "customer_id").withColumn("run_date", F.lit(self.run_date))
+        parts, _ = self.load.write(rows.select(*_columns(schemas.CUSTOMER_CHANGES)), "changes", ["customer_id", "change"])
+        self.load.add("changes", *parts.values())
+
     def run(self, stop_after: str | None = None) -> dict[str, int]:
         """All steps, then the commit; ``stop_after`` ends the run early, as an interruption would."""
         for step in self.steps:
-            if step in ("ingest", "report") or self._landed:
+            if step in ("ingest", "report") or self._landed:  # without lines nothing changes
                 getattr(self, step)()
             if step == stop_after:
                 return self.added
@@ -223,13 +235,13 @@ def add_totals(totals: DataFrame, facts: DataFrame) -> DataFrame:
 
 def run_month(spark: SparkSession, store: WarehouseStore, extract: DataFrame,
               listing: DataFrame, run_date: dt.date,
-              stop_after: str | None = None, reports: bool = False) -> dict[str, int]:
+              stop_after: str | None = None, reports: bool = False, changes: bool = False) -> dict[str, int]:
     """Load one run date through every step; returns rows added per item.
 
     ``stop_after`` (a step name) ends the run early, as an interrupted run would.  With
-    ``reports`` the business reports are stored too.
+    ``reports`` the business reports are stored too, with ``changes`` the changed customers.
     """
-    return MonthLoad(store, Ingest(extract, listing, month=run_date.replace(day=1)), run_date, reports).run(stop_after)
+    return MonthLoad(store, Ingest(extract, listing, month=run_date.replace(day=1)), run_date, reports, changes).run(stop_after)
 
 
 def load_drop_folder(spark: SparkSession, root: str, drop_root: str, run_date: dt.date) -> dict[str, int]:
@@ -274,11 +286,11 @@ def run_log(store: WarehouseStore) -> DataFrame:
 
 
 def monthly_load(spark: SparkSession, root: str, extract: DataFrame, listing: DataFrame,
-                 run_dates: list[dt.date] | None = None, reports: bool = False) -> DataFrame:
+                 run_dates: list[dt.date] | None = None, reports: bool = False, changes: bool = False) -> DataFrame:
     """Run every month of the years in the drop area (or ``run_dates``) in order; returns the run log."""
     store = WarehouseStore(spark, root)
     for run_date in run_dates or scheduled_run_dates(listing):
-        run_month(spark, store, extract, listing, run_date, reports=reports)
+        run_month(spark, store, extract, listing, run_date, reports=reports, changes=changes)
     return run_log(store)
 
 
@@ -291,6 +303,38 @@ def resume(spark: SparkSession, store: WarehouseStore, extract: DataFrame, listi
     return stopped.run_date if stopped else None
 
 
+REPLAY_SCHEMA = ("run_id long, action string, run_date date, landed long, customer_versions long, subscription_versions long, "
+                 "facts long, revenue decimal(20,2)")
+
+
+def replay_load_requests(spark: SparkSession, store: WarehouseStore, extract: DataFrame, listing: DataFrame,
+                         load_runs: DataFrame) -> DataFrame:
+    """Carry out logged load requests in order, each with the files that had arrived by then.
+
+    Requests that did not succeed stop after the step they had finished, and so leave nothing.
+    Last, the run left incomplete is done again with all files.  Returns a row per request (and
+    one for the last) with what the warehouse then holds for its run date.
+    """
+    def stored(run_id: int, action: str, run_date: dt.date) -> tuple:
+        run = next((r for r in store.state().runs if r["run_date"] == run_date.isoformat()), None)
+        added = run["added"] if run else dict.fromkeys(ITEMS, 0)
+        return (run_id, action, run_date, added["landing"], added["customer_history"], added["subscription_history"], added["mart_usage"],
+                Decimal(run["figures"]["revenue"] if run else 0))
+
+    outcomes = load_runs.select("run_id", "status", "finished_step")
+    rows = []
+    for request in runs.plan_load_requests(load_runs).join(outcomes, "run_id").orderBy("requested_at", "run_id").collect():  # a small log
+        succeeded = request.status == "succeeded"
+        if request.action != "refuse" and (succeeded or request.finished_step):
+            arrived = listing.where(F.col("modified_at") <= F.lit(request.requested_at))
+            run_month(spark, store, extract, arrived, request.run_date, stop_after=None if succeeded else request.finished_step)
+        rows.append(stored(request.run_id, request.action, request.run_date))
+    if resume(spark, store, extract, listing, load_runs):
+        stopped = runs.restart_after_stop(load_runs).first()
+        rows.append(stored(stopped.run_id, "restart", stopped.run_date))
+    return spark.createDataFrame(rows, REPLAY_SCHEMA)
+
+
 def monthly_load_over_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly load of every month in ``folder``, into a fresh warehouse root.
 
@@ -307,6 +351,19 @@ def reports_over_folder(spark: SparkSession, folder: str) -> DataFrame:
     return WarehouseStore(spark, root).table("reports", schemas.REPORTS)
 
 
+def customer_changes_over_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """New and changed current customers after each month's load of ``folder``."""
+    root = new_scratch_folder(spark, "warehouse")
+    monthly_load(spark, root, read_extract(spark, folder), read_drop_files(spark, folder), changes=True)
+    return WarehouseStore(spark, root).table("changes", schemas.CUSTOMER_CHANGES)
+
+
+def requests_over_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The logged load requests of ``folder``, carried out in a fresh warehouse."""
+    store = WarehouseStore(spark, new_scratch_folder(spark, "warehouse"))
+    return replay_load_requests(spark, store, read_extract(spark, folder), read_drop_files(spark, folder), read_load_runs(spark, folder))
+
+
 RESTATED_SCHEMA = "run_date date, rebuilt boolean, " + ", ".join(
     f"{figure}_{when} {'decimal(20,2)' if figure == 'revenue' else 'long'}"
     for figure in ("customer_versions", "subscription_versions", "facts", "revenue") for when in ("before", "after"))
@@ -331,6 +388,7 @@ def late_months_over_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, RESTATED_SCHEMA)
 
 
-__all__ = ["BatchRefused", "MonthLoad", "RunRefused", "WarehouseDamaged", "WarehouseStore", "late_months_over_folder",
+__all__ = ["BatchRefused", "MonthLoad", "RunRefused", "WarehouseDamaged", "WarehouseStore",
+           "customer_changes_over_folder", "late_months_over_folder", "replay_load_requests", "requests_over_folder",
            "load_drop_folder", "monthly_load", "monthly_load_over_folder", "reports_over_folder", "restate_late_months",
            "resume", "run_log", "run_month"]

@@ -186,6 +186,14 @@ def current_customers(current_customer: DataFrame, current_subscription: DataFra
     return cust.join(sub, "customer_id", "left")
 
 
+def changed_records(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Rows of ``after`` that ``before`` lacks (``change`` is ``insert``) or has otherwise (``update``)."""
+    others = [c for c in after.columns if c != key]
+    old = before.select(key, F.struct(*others).alias("_old"))
+    return (after.join(old, key, "left").where(~F.struct(*others).eqNullSafe(F.col("_old")))
+            .withColumn("change", F.when(F.col("_old").isNull(), "insert").otherwise("update")).drop("_old"))
+
+
 def usage_point_in_time(usage: DataFrame, mart_customer: DataFrame,
                         mart_subscription: DataFrame) -> DataFrame:
     """Each fact with the customer and subscription versions valid on its record date."""
