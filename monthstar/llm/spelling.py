@@ -82,7 +82,8 @@ def near_words(words: DataFrame) -> DataFrame:
     ``words`` has distinct ``word`` and ``n``.
     """
     keyed = words.select("word", "n", F.explode(F.array_distinct(_keys(F.col("word")))).alias("key"))
-    other = keyed.select("key", F.col("word").alias("other"), F.col("n").alias("other_n"))
+    # Each word has up to 24 keys, so the table of keys is far larger than Spark takes it for: never broadcast it.
+    other = keyed.select("key", F.col("word").alias("other"), F.col("n").alias("other_n")).hint("merge")
     near = (keyed.join(other, "key").where((F.col("word") < F.col("other")) & (F.levenshtein("word", "other", 1) == 1))
             .select("word", "n", "other", "other_n").distinct())
     return near.select("word", "other", "other_n").unionByName(

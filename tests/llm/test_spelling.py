@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 
-from monthstar.llm.spelling import count_words, spelling_variants
+from monthstar.llm.spelling import count_words, near_words, spelling_variants
+from monthstar.session import write_to_scratch
 
 
 def one_apart(a, b):
@@ -42,3 +43,10 @@ def test_words_of_texts(spark):
     assert {r.word: r.n for r in count_words(rows).collect()} == {
         "señor": 2, "seÑor": 1, "x": 1, "naïve": 2, "a×b": 1, "stanbul": 1, "o": 1, "É": 5000, "é": 5000}
     assert spelling_variants(count_words(rows.limit(0))).collect() == []
+
+
+def test_keys_are_never_broadcast(spark):
+    """The stored words are few bytes; their keys, which the join reads, are many times as many."""
+    words = write_to_scratch(spark.createDataFrame([("letter", 4), ("leter", 3)], "word string, n long"), "words")
+    plan = near_words(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
