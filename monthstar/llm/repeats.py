@@ -34,6 +34,9 @@ from monthstar.session import write_to_scratch
 GRAM = 32
 #: Different runs under one sample from which on its windows are dealt out singly.
 CROWDED = 1000
+#: Documents, and runs of crowded samples, that a task works on at once.
+ROWS = 500
+PIECES = 4096
 _PLACE = np.uint64((1 << 21) - 1)
 _RUN = "doc_id long, start long, windows long, sample long, rank long, settled boolean"
 _SPAN = "doc_id long, start long, windows long, sample long, nth long"
@@ -89,6 +92,13 @@ def _parts(texts: list[bytes], length: int) -> Iterator[tuple[int | None, list[b
         yield lo, [texts[0][lo:lo + size + length - 1]]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time, for work that turns them into Python objects."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS):
+            yield batch.slice(first, ROWS)
+
+
 def _later(groups: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Rows that lie after the first row of their group; ``groups`` marks first rows."""
     head = np.maximum.accumulate(np.where(groups, np.arange(len(groups)), 0))
@@ -194,40 +204,52 @@ def _settle_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen = int(nth[i]) + 1
 
 
+def _every_window(pieces: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """Piece number, offset and hash of every window in the pieces."""
+    sizes = np.array([len(p) for p in pieces], dtype=np.int64)
+    n = sizes - length + 1
+    piece = np.repeat(np.arange(len(pieces)), n)
+    offset = np.arange(len(piece)) - np.repeat(np.cumsum(n) - n, n)
+    at = (np.cumsum(sizes) - sizes)[piece] + offset
+    hashes = SubstringHashes(np.frombuffer(b"".join(pieces), dtype=np.uint8))
+    return piece, offset, hashes.between(at, at + length)
+
+
+_CUT = "sample long, doc_id long, start long, settled long, bytes binary"
+
+
 def _cut_runs(length: int):
-    """Bytes of the runs that need a closer look, single windows for crowded samples."""
-    schema = pa.schema([("sample", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("bytes", pa.binary())])
+    """Bytes of the runs that need a closer look, single windows for crowded samples.
+
+    A single window has its hash for a sample and needs no bytes.  ``settled`` counts the
+    windows of a row that are known to be repeats; it is 0 for rows still to be compared.
+    """
+    schema = pa.schema([("sample", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("settled", pa.int64()), ("bytes", pa.binary())])
+
+    def without_bytes(sample: np.ndarray, doc: np.ndarray, start: np.ndarray, settled: np.ndarray) -> pa.RecordBatch:
+        return _table(schema, sample, doc, start, settled, pa.nulls(len(doc), pa.binary()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out: tuple[list, list, list, list] = ([], [], [], [])
-            singles: dict[bytes, tuple[int, int]] = {}
-            repeats = []
-            for doc, text, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "bytes", "runs"))):
-                for r in runs or ():
-                    start, end = r["start"], r["start"] + r["windows"]
-                    if not r["crowded"]:
-                        for column, value in zip(out, (r["sample"], doc, start, text[start:end + length - 1])):
-                            column.append(value)
-                        continue
-                    for s in range(start, end):
-                        window, place = text[s:s + length], (doc, s)
-                        first = singles.get(window)
-                        if first is None or place < first:
-                            singles[window] = place
-                            place = first
-                        if place and place != singles[window]:
-                            repeats.append(place)
-            if singles:
-                data = np.frombuffer(b"".join(singles), dtype=np.uint8)
-                starts = np.arange(len(singles)) * length
-                keys = SubstringHashes(data).between(starts, starts + length).view(np.int64)
-                for column, values in zip(out, (keys.tolist(), *zip(*singles.values()), singles)):
-                    column.extend(values)
-            for doc, s in repeats:  # settled: no bytes
-                for column, value in zip(out, (hash((doc, s)), doc, s, None)):
-                    column.append(value)
-            yield _table(schema, *out)
+        for part in _slices(batches):
+            texts, runs = part.column("bytes").to_pylist(), part.column("runs")
+            text = np.repeat(np.arange(len(texts)), np.asarray(pa.compute.list_value_length(runs)))
+            start, windows, sample = (np.asarray(runs.flatten().field(c)) for c in ("start", "windows", "sample"))
+            doc, crowded = np.asarray(part.column("doc_id"))[text], np.asarray(runs.flatten().field("crowded").is_valid())
+            pieces = [texts[t][lo:lo + n + length - 1] for t, lo, n in zip(text.tolist(), start.tolist(), windows.tolist())]
+            alone = ~crowded
+            yield _table(schema, sample[alone], doc[alone], start[alone], np.zeros(alone.sum(), np.int64),
+                         [p for p, c in zip(pieces, crowded) if not c])
+            at = np.flatnonzero(crowded)
+            for lo in range(0, len(at), PIECES):
+                some = at[lo:lo + PIECES]
+                piece, offset, window = _every_window([pieces[i] for i in some], length)
+                place = doc[some][piece], start[some][piece] + offset
+                order = np.lexsort((place[1], place[0], window))
+                window, of, first = window[order], place[0][order], place[1][order]
+                repeat = _later(_changes(window), of, first)
+                found = _merge(of[repeat], first[repeat], np.ones(repeat.sum(), np.int64))
+                yield without_bytes(found[0] * 1_000_003 + found[1], *found)
+                yield without_bytes(window[~repeat].view(np.int64), of[~repeat], first[~repeat], np.zeros((~repeat).sum(), np.int64))
     return run
 
 
@@ -237,15 +259,12 @@ def _compare_windows(length: int):
 
     def settle(rows: pa.Table) -> pa.RecordBatch:
         doc, first, sample = (np.asarray(rows.column(c).combine_chunks()) for c in ("doc_id", "start", "sample"))
-        texts = rows.column("bytes").to_pylist()
-        sizes = np.array([len(t) for t in texts], dtype=np.int64)
-        hashes = SubstringHashes(np.frombuffer(b"".join(texts), dtype=np.uint8))
-        n = sizes - length + 1
-        row = np.repeat(np.arange(len(texts)), n)
-        shift = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-        at = (np.cumsum(sizes) - sizes)[row] + shift
-        window = hashes.between(at, at + length)
-        start, doc, sample = first[row] + shift, doc[row], sample[row]
+        whole = np.asarray(rows.column("bytes").is_valid())
+        piece, offset, window = _every_window(rows.column("bytes").drop_null().to_pylist(), length)
+        row = np.concatenate([np.flatnonzero(whole)[piece], np.flatnonzero(~whole)])
+        window = np.concatenate([window, sample[~whole].view(np.uint64)])
+        start, doc, sample = first[row], doc[row], sample[row]
+        start[:len(offset)] += offset
         order = np.lexsort((start, doc, window, sample))
         start, doc, sample, window = (c[order] for c in (start, doc, sample, window))
         repeat = _later(_changes(sample, window), doc, start)
@@ -255,11 +274,10 @@ def _compare_windows(length: int):
         held = None
         for batch in batches:
             rows = pa.Table.from_batches([batch])
-            done = rows.filter(pa.compute.is_null(rows["bytes"]))
+            done = rows.filter(pa.compute.greater(rows["settled"], 0))
             if len(done):
-                yield _table(schema, *(np.asarray(done.column(c).combine_chunks()) for c in ("doc_id", "start")),
-                             np.ones(len(done), np.int64))
-            rows = rows.filter(pa.compute.is_valid(rows["bytes"]))
+                yield _table(schema, *(np.asarray(done.column(c).combine_chunks()) for c in ("doc_id", "start", "settled")))
+            rows = rows.filter(pa.compute.equal(rows["settled"], 0))
             rows = pa.concat_tables([held, rows]) if held is not None else rows
             if not len(rows):
                 continue
@@ -328,7 +346,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     wanted = (close.join(crowded, "sample", "left").groupBy("doc_id")
               .agg(F.collect_list(F.struct("start", "windows", "sample", "crowded")).alias("runs")))
     cut = texts.join(wanted, "doc_id").mapInArrow(
-        _cut_runs(length), "sample long, doc_id long, start long, bytes binary")
+        _cut_runs(length), _CUT)
     shared = (cut.repartition("sample").sortWithinPartitions("sample")
               .mapInArrow(_compare_windows(length), "doc_id long, start long, windows long"))
     spans = (found.where("nth < 0").select("doc_id", "start", "windows").unionByName(shared)

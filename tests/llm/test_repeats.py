@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from monthstar.llm import repeats
@@ -79,3 +80,14 @@ def test_long_text_is_cut_into_overlapping_pieces():
         assert s <= at
         at = max(at, s + n)
     assert at == len(text) - 99
+
+
+def test_crowded_windows_travel_without_their_bytes():
+    rng = np.random.default_rng(6)
+    texts = [rng.integers(97, 123, 3_000, dtype=np.uint8).tobytes() for _ in range(600)]
+    runs = [[{"start": s, "windows": 50, "sample": 1, "crowded": True} for s in range(0, 2_900, 50)]] * len(texts)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "bytes": texts, "runs": runs})
+    cut = list(repeats._cut_runs(100)([batch]))
+    assert sum(b.num_rows for b in cut) == 600 * 2_900
+    assert sum(b.nbytes for b in cut) < 50 * 600 * 2_900
+    assert max(b.num_rows for b in cut) <= 50 * repeats.PIECES
