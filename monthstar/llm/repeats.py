@@ -305,7 +305,7 @@ def _keep_rest(length: int, as_text: bool):
     kept_type = pa.string() if as_text else pa.binary()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             rest: list[list] = [[], [], [], []]
             for text, spans in zip(*(batch.column(c).to_pylist() for c in ("bytes", "spans"))):
                 text, pieces, at, n_spans = text or b"", [], 0, 0
