@@ -50,3 +50,18 @@ def test_untypable_and_widths(spark):
     rows = df.select(untypable("age", F.col("age")).alias("bad"),
                      over_width("device", F.col("device")).alias("wide")).collect()
     assert [(r.bad, r.wide) for r in rows] == [(True, True), (False, False), (False, False)]
+
+
+def test_parsers_name_their_cell_once(spark):
+    """Else Spark repeats whatever the cell is made from, up to methods that the JVM doesn't compile."""
+    from monthstar.functions.cleaning import TYPED_COLUMNS, typed_value
+    assert {c: str(typed_value(c, F.col("cell"))).count("cell") for c in TYPED_COLUMNS} == dict.fromkeys(TYPED_COLUMNS, 1)
+
+
+def test_line_ends_in_cells(spark):
+    from monthstar.functions.cleaning import typed_value
+    cells = ["5\n", "5.0\r\n", "5\n\n", "5\u2028", "1.2.2024\n", "2024-02-01", "1.2.2024"]
+    rows = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, cell string")
+    found = rows.select("i", typed_value("age", F.col("cell")), typed_value("join_date", F.col("cell")).cast("string")).orderBy("i").collect()
+    assert [r[1] for r in found] == [5, 5, None, None, None, None, None]
+    assert [r[2] for r in found] == [None] * 6 + ["2024-02-01"]
