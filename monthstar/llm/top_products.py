@@ -20,8 +20,8 @@ from monthstar.session import write_to_scratch
 BINS = 1_024
 #: Vectors and queries that a task scores at a time, on average.
 VECTORS, QUERIES = 4_096, 4_096
-#: Scores beyond this (or its negative) count as this.
-HIGHEST = 1 << 61
+#: Scores beyond this (or its negative) count as this.  Differences of two scores fit 64 bits.
+HIGHEST = 2 ** 62 - 2 ** 50
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
