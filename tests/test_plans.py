@@ -1,6 +1,10 @@
 """Plan shape: pruned scans, broadcast calendar, no Python in the hot path."""
 
+import re
+
+from builders import extract, line, listing, month_path
 from monthstar.plans import queries
+from monthstar.plans.ingest import Ingest, delivery_checks
 
 
 def _plan(df) -> str:
@@ -49,3 +53,18 @@ def test_computed_keys_equal_the_calendar_join(spark):
     computed = sorted(tuple(r) for r in attach_date_key(df, CalendarRange(), "d", "k").collect())
     assert joined == computed == [(dt.date(2020, 1, 1), 20200101), (dt.date(2024, 2, 29), 20240229),
                                   (dt.date(2030, 12, 31), 20301231)]
+
+
+def test_validation_is_compiled_by_the_jvm(spark, capsys):
+    """The JVM leaves methods over 8,000 bytes to its interpreter, many times slower."""
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "65535")  # Spark's own default
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        path = month_path("2024-01")
+        ingest = Ingest(extract(spark, [line(path, "1")]), listing(spark, [(path, "2024-01-05 00:00:00", 1)]))
+        delivery_checks(ingest.typed).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
