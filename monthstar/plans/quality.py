@@ -45,16 +45,16 @@ def extract_column_profile(extract: DataFrame) -> DataFrame:
 def repeated_user_lines(extract: DataFrame) -> DataFrame:
     """User ids on more than one line of the same file, verbatim repeats told apart.
 
-    Lines are first counted per identical line (all fifteen columns, nulls
-    equal), then per (file, trimmed user id); both steps aggregate map-side.
+    Lines are told apart by two hashes of all their cells, 96 bits together, which only different
+    lines of one file and user id must not share.  So a line is few bytes where it is shuffled.
     """
     uid = F.trim(null_if_token(F.col("user_id")))
-    cols = ["source_path", *VALUE_COLUMNS]
-    per_line = (extract.withColumn("_uid", uid).where(F.col("_uid").isNotNull())
-                .groupBy("_uid", *cols).agg(F.count("*").alias("_n")))
-    return (per_line.groupBy("source_path", F.col("_uid").alias("user_id"))
-            .agg(F.sum("_n").cast("bigint").alias("lines"),
-                 F.count("*").cast("bigint").alias("distinct_lines"))
+    cells = [F.col(c) for c in VALUE_COLUMNS]
+    empty = [c.isNull() for c in cells]  # a hash passes over nulls
+    line = F.struct(F.xxhash64(*cells, *empty), F.hash(*cells, *empty))
+    return (extract.select("source_path", uid.alias("user_id"), line.alias("_line")).where(F.col("user_id").isNotNull())
+            .groupBy("source_path", "user_id")
+            .agg(F.count("*").alias("lines"), F.count_distinct("_line").alias("distinct_lines"))
             .where("lines > 1"))
 
 

@@ -68,3 +68,13 @@ def test_validation_is_compiled_by_the_jvm(spark, capsys):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
+
+
+def test_repeated_lines_are_found_without_shuffling_their_cells(spark):
+    from monthstar.plans.quality import repeated_user_lines
+    path = month_path("2024-01")
+    same = [line(path, "1")] * 2
+    moved = [line(path, "2", country="Peru", gender=None), line(path, " 2", country=None, gender="Peru"), line(path, "2", country=None, gender="Peru")]
+    found = repeated_user_lines(extract(spark, [*same, *moved, line(path, "3")]))
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [("1", 2, 1), ("2", 3, 3)]
+    assert not re.search(r"keys=\[[^\]]*country", _plan(found))
