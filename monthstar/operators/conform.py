@@ -54,13 +54,18 @@ def attach_date_key(df: DataFrame, calendar: CalendarRange, date_col: str,
     calendar has every day of its range and keys each by ``yyyymmdd``, so the
     inner join is a range check plus the computed key, with no join at all.
     """
-    inside = F.col(date_col).between(F.lit(calendar.start), F.lit(calendar.end))
+    inside = in_calendar(date_col, calendar.start, calendar.end)
     return df.where(inside).withColumn(key_col, date_key(F.col(date_col)))
 
 
 def in_calendar(d: str, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END):
-    """True when a date column lies inside the calendar range."""
-    return F.col(d).between(F.lit(start), F.lit(end))
+    """True when a date column lies inside the calendar range.
+
+    That is, not further from the middle than half its length (both doubled here).  Two comparisons
+    would name the date twice, and Spark then parses it from its text for each.
+    """
+    days = (end - start).days
+    return F.abs(F.datediff(d, F.lit(start)) * 2 - days) <= days
 
 
 def attach_lookup_key(df: DataFrame, lookup: DataFrame, label_col: str,

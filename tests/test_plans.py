@@ -70,6 +70,12 @@ def test_validation_is_compiled_by_the_jvm(spark, capsys):
     assert sizes and max(sizes) < 8000
 
 
+def test_calendar_check_names_its_date_once(spark):
+    """Else Spark parses the date from its text for each comparison."""
+    from monthstar.operators.conform import in_calendar
+    assert str(in_calendar("some_day")).count("some_day") == 1
+
+
 def test_repeated_lines_are_found_without_shuffling_their_cells(spark):
     from monthstar.plans.quality import repeated_user_lines
     path = month_path("2024-01")
