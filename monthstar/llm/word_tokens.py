@@ -22,9 +22,7 @@ END_ID = 1
 #: Spark keeps Python processes for later stages, and these words with them.
 REMEMBERED = 400_000
 #: Python also splits at these, the tokenizer does not.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
-#: Letters that are lower-cased one by one and never compose with others.
-_WIDE = re.compile("[^\x00-\xff]")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: Words that the normaliser only lower-cases: letters, then perhaps one run of marks.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|%$&*#()-]*)")
 
@@ -78,6 +76,16 @@ def forget_half(known: dict) -> None:
         del known[key]
 
 
+def _lowered(text: str) -> str:
+    """The text in lower case if all its letters are lower-cased one by one and never compose with others."""
+    if not text.isascii():
+        try:
+            text.encode("latin-1")  # much faster than a pattern that looks for other letters
+        except UnicodeEncodeError:
+            return text
+    return text.lower()
+
+
 class WordEncoder:
     """Encodes texts to ids, given as little-endian unsigned 32-bit integers."""
 
@@ -100,7 +108,7 @@ class WordEncoder:
             forget_half(known)
         if len(self._pieces) > REMEMBERED:
             forget_half(self._pieces)
-        words = [[] if _SEPARATORS.search(t) else (t if _WIDE.search(t) else t.lower()).split() for t in texts]
+        words = [[] if any(s in t for s in _SEPARATORS) else _lowered(t).split() for t in texts]
         self._learn(set(new_ones(set().union(*words), known)))
         return [b"".join(map(known.__getitem__, own)) if own or not text
                 else _packed(self._tokenizer.encode(text, add_special_tokens=False).ids) for text, own in zip(texts, words)]
