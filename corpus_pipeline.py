@@ -20,7 +20,9 @@ from monthstar.session import write_to_scratch
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # Written first, so that no texts are read and dealt out while the documents are still being judged.
+    ids = write_to_scratch(rejected.select("doc_id").distinct(), "rejected")
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

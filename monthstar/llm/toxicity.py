@@ -109,6 +109,17 @@ def unit_vector(terms: np.ndarray, counts: np.ndarray, worth: np.ndarray) -> np.
     return weights / max(np.sqrt((weights ** 2).sum()), 1e-300)
 
 
+def unit_vectors(sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, worth: np.ndarray, at_once: int = 1_000) -> np.ndarray:
+    """The weights of many vectors, one after the other; ``at_once`` of them are worked out together."""
+    weights, ends = np.empty(len(terms)), np.concatenate([[0], np.cumsum(sizes)])
+    for first in range(0, len(sizes), at_once):
+        own = sizes[first:first + at_once]
+        part = slice(ends[first], ends[first + len(own)])
+        raw, owners = (1 + np.log(counts[part])) * worth[terms[part]], np.repeat(np.arange(len(own)), own)
+        weights[part] = raw / np.maximum(np.sqrt(np.bincount(owners, raw ** 2, minlength=len(own))), 1e-300)[owners]
+    return weights
+
+
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """All places from each start up to its end, one range after the other."""
     sizes = ends - starts
@@ -124,21 +135,36 @@ class ExampleIndex:
 
     #: Terms in the dense matrix.
     COMMON = 256
+    #: Entries that are sorted together while the index is built.
+    AT_ONCE = 1 << 19
 
     def __init__(self, sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int) -> None:
         """``terms`` and ``weights`` of all vectors, one after the other, and the number of terms of each."""
         self.size = len(sizes)
         places = np.repeat(np.arange(self.size, dtype=np.min_scalar_type(self.size)), sizes)
-        common = np.argsort(-np.bincount(terms, minlength=n_terms), kind="stable")[:self.COMMON]
+        # Some entries at a time: beside the index itself, only a part of them is ever held again.
+        parts = [slice(first, first + self.AT_ONCE) for first in range(0, len(terms), self.AT_ONCE)]
+        held = np.zeros(n_terms, np.int64)
+        for part in parts:
+            held += np.bincount(terms[part], minlength=n_terms)
+        common = np.argsort(-held, kind="stable")[:self.COMMON]
         self._row = np.full(n_terms, -1, np.int16)
         self._row[common] = np.arange(len(common))
-        dense = self._row[terms] >= 0
         self._dense = np.zeros((len(common), self.size))
-        self._dense[self._row[terms[dense]], places[dense]] = weights[dense]
-        terms, self._places, self._weights = terms[~dense], places[~dense], weights[~dense]
-        order = np.argsort(terms, kind="stable")
-        self._places, self._weights = self._places[order], self._weights[order]
-        self._starts = np.searchsorted(terms[order], np.arange(n_terms + 1)).astype(np.int32)
+        held[common] = 0
+        self._starts = np.concatenate([[0], np.cumsum(held)]).astype(np.int32)
+        self._places, self._weights = np.empty(self._starts[-1], places.dtype), np.empty(self._starts[-1])
+        free = self._starts[:-1].copy()  # where the next posting of each term goes
+        for part in parts:
+            own, rows = terms[part], self._row[terms[part]]
+            dense = rows >= 0
+            self._dense[rows[dense], places[part][dense]] = weights[part][dense]
+            order = np.flatnonzero(~dense)
+            order = order[np.argsort(own[order], kind="stable")]
+            own = own[order]
+            at = free[own] + np.arange(len(own)) - np.searchsorted(own, own, "left")
+            self._places[at], self._weights[at] = places[part][order], weights[part][order]
+            free += np.bincount(own, minlength=n_terms).astype(np.int32)
 
     def nearest(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[list[tuple[float, int]]]:
         """For each query up to ``k`` vectors that share a term: similarity and number, ties to the smaller number."""
@@ -227,13 +253,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     sampled = Counter(toxic for _, toxic in examples)
     votes = tuple(totals.get(c, 0) / max(sampled[c], 1) for c in (0, 1))
     prior = (totals.get(1, 0) + 0.5) / (sum(totals.values()) + 1)
-    sizes, (terms, counts) = rows.column("terms").combine_chunks().value_lengths().to_numpy(), (
-        rows.column(c).combine_chunks().flatten().to_numpy() for c in ("terms", "counts"))
-    weights = (1 + np.log(counts)) * worth[terms]
-    owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    weights /= np.maximum(np.sqrt(np.bincount(owners, weights ** 2, minlength=len(sizes))), 1e-300)[owners]
+    sizes = np.concatenate([np.empty(0, np.int64), *(c.value_lengths().to_numpy() for c in rows.column("terms").chunks)])
+    terms, counts = (np.concatenate([np.empty(0, np.int32), *(c.flatten().to_numpy() for c in rows.column(name).chunks)]) for name in ("terms", "counts"))
+    del rows, holding
+    weights = unit_vectors(sizes, terms, counts, worth)
     sent = Examples(examples, worth, ExampleIndex(sizes, terms, weights, len(worth)) if len(worth) and examples else None)
-    del rows, terms, counts, weights, owners
+    del terms, counts, weights
     return found.mapInArrow(
         _vote(context.broadcast(sent), votes, prior),
         "doc_id long, score double, neighbours array<struct<example: long, similarity: double, toxic: int>>")

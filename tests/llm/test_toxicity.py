@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,18 @@ def test_index_finds_what_all_cosines_give(monkeypatch, common):
         assert [s for s, _ in found] == pytest.approx([-s for s, _ in expected])
 
 
+def test_index_is_built_in_little_memory():
+    """Beside the entries and the index, which is about as large, only small parts are held."""
+    rng = np.random.default_rng(2)
+    sizes = np.full(20_000, 200)
+    terms, weights = (rng.random((20_000, 200)) * np.arange(1, 201) * 100).astype(np.int32).ravel(), rng.random(4_000_000)
+    tracemalloc.start()
+    ExampleIndex(sizes, terms, weights, 20_000)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 3 * (terms.nbytes + weights.nbytes)
+
+
 def test_words_are_those_of_each_text():
     texts = [None, "", "  ", "It's  a-b A_B\tit", "Ünïted  İ", "x" * 3_000_000, "", "y it", "...", "it"]
     found = [[] for _ in texts]
