@@ -70,6 +70,17 @@ def test_validation_is_compiled_by_the_jvm(spark, capsys):
     assert sizes and max(sizes) < 8000
 
 
+def test_validation_shuffles_no_delivery_with_every_line(spark):
+    """Repeats in three feeds are found, without a sort of all lines by user id."""
+    paths = [f"incoming/2024-01/{feed}/delivery-1.csv" for feed in "abc"]
+    lines = [line(paths[0], "1"), line(paths[0], "1"), line(paths[0], "2"), line(paths[1], "2"), line(paths[2], "2"), line(paths[1], "3"),
+             line(paths[2], "x"), line(paths[2], "x")]
+    checks = delivery_checks(Ingest(extract(spark, lines), listing(spark, [(p, "2024-01-05 00:00:00", 1) for p in paths])).typed)
+    found = {r.path: (r.bad_value_rows, r.duplicate_user_ids) for r in checks.collect()}
+    assert found == {paths[0]: (0, 2), paths[1]: (0, 1), paths[2]: (2, 1)}
+    assert "Window [sum" not in _plan(checks)
+
+
 def test_calendar_check_names_its_date_once(spark):
     """Else Spark parses the date from its text for each comparison."""
     from monthstar.operators.conform import in_calendar
